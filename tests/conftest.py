@@ -32,12 +32,9 @@ def sf_mid(data_root) -> str:
 def spark():
     from tripspark.session import local_session
 
-    session = local_session(master="local[4]", shuffle_partitions=8, app_name="tripspark-tests")
+    session = local_session(master="local[4]", shuffle_partitions=8, app_name="tripspark-tests",
+                            checkpoint=tempfile.mkdtemp(prefix="tripspark-tests-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="tripspark-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
     yield session
     session.stop()
 

@@ -18,10 +18,14 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tripspark", driver_memory: str = "8g") -> SparkSession:
+                  app_name: str = "tripspark", driver_memory: str = "8g",
+                  checkpoint: str | None = None) -> SparkSession:
     """A session for local runs and tests, with the settings the jobs assume."""
+    builder = SparkSession.builder
+    if checkpoint:
+        builder = builder.config(_CHECKPOINT_KEY, checkpoint)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -37,13 +41,13 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, choosing a local one only if none is set."""
-    value = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    value = sc.getConf().get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if value:
         return value.rstrip("/")
     local = os.path.join(tempfile.gettempdir(), f"tripspark-{os.getuid()}")
     os.makedirs(local, exist_ok=True)
-    spark.conf.set(_CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     return local
 
 
