@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+
 import math
 import zlib
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +17,10 @@ from pyspark.sql import types as T
 from ..functions.numeric import is_present, nan_to_null
 from .quantiles import DEFAULT_ACCURACY, quantile_expr
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Equal-width histogram bins per column.
 HISTOGRAM_BINS = {"haversine_distance": 50, "passenger_count": 40, "trip_duration": 40}
 
@@ -195,26 +202,62 @@ def box_stats(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both are present.
 
-    One aggregation computes, per unordered pair, the pair count and the
-    co-moment sums; NULL when fewer than two pairs or a column is constant.
+    A first aggregation gives each column's present count, mean, minimum and
+    maximum. Values are then centred on their mean (so sums of squares do not
+    cancel) and a second aggregation collects plain sums: for two columns that
+    are never missing only the sum of products is needed; a pair involving a
+    column with gaps also needs its pairwise-complete count, sums, squares and
+    range. Those sums (a few numbers per pair) are turned into coefficients on
+    the driver. The coefficient is NULL with fewer than two pairs or a constant side.
     """
-    vals = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
+    k = len(cols)
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(f"_x{i}") for i, c in enumerate(cols)])
+    first = values.selectExpr("count(1) AS rows", *[f"count(_x{i}) AS n{i}" for i in range(k)],
+                              *[f"avg(_x{i}) AS m{i}" for i in range(k)], *[f"min(_x{i}) AS lo{i}" for i in range(k)],
+                              *[f"max(_x{i}) AS hi{i}" for i in range(k)]).first()
+    rows = first["rows"]
+    complete = [first[f"n{i}"] == rows for i in range(k)]
+    centred = values.selectExpr(
+        *[f"_x{i} - {float(first[f'm{i}'] or 0.0)!r}D AS _v{i}" for i in range(k)],
+        *[f"_x{i}" for i in range(k)])
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
     aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     for i, j in pairs:
-        a, b = vals[cols[i]], vals[cols[j]]
-        aggs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n_{i}_{j}"),
-                 F.regr_sxy(b, a).alias(f"sxy_{i}_{j}"), F.regr_sxx(b, a).alias(f"sxx_{i}_{j}"),
-                 F.regr_syy(b, a).alias(f"syy_{i}_{j}")]
-    row = df.agg(*aggs)
-    structs = []
+        aggs.append(f"sum(_v{i} * _v{j}) AS p_{i}_{j}")
+        if not (complete[i] and complete[j]):
+            both = f"_v{i} IS NOT NULL AND _v{j} IS NOT NULL"
+            aggs += [f"count_if({both}) AS n_{i}_{j}",
+                     f"sum(CASE WHEN {both} THEN _v{i} END) AS sa_{i}_{j}",
+                     f"sum(CASE WHEN {both} THEN _v{j} END) AS sb_{i}_{j}",
+                     f"sum(CASE WHEN {both} THEN _v{i} * _v{i} END) AS qa_{i}_{j}",
+                     f"sum(CASE WHEN {both} THEN _v{j} * _v{j} END) AS qb_{i}_{j}",
+                     f"min(CASE WHEN {both} THEN _x{i} END) AS la_{i}_{j}",
+                     f"max(CASE WHEN {both} THEN _x{i} END) AS ha_{i}_{j}",
+                     f"min(CASE WHEN {both} THEN _x{j} END) AS lb_{i}_{j}",
+                     f"max(CASE WHEN {both} THEN _x{j} END) AS hb_{i}_{j}"]
+    for i in range(k):
+        if complete[i]:
+            aggs += [f"sum(_v{i}) AS s{i}", f"sum(_v{i} * _v{i}) AS q{i}"]
+    agg = centred.selectExpr(*aggs).first()
+    out = []
     for i, j in pairs:
-        n, sxy, sxx, syy = (F.col(f"{p}_{i}_{j}") for p in ("n", "sxy", "sxx", "syy"))
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        for a, b in {(i, j), (j, i)}:
-            structs.append(F.struct(F.lit(cols[a]).alias("column_a"), F.lit(cols[b]).alias("column_b"),
-                                    n.cast("bigint").alias("n_pairs"), r.alias("pearson")))
-    return row.select(F.inline(F.array(*structs)))
+        p = agg[f"p_{i}_{j}"]
+        if complete[i] and complete[j]:
+            n = rows
+            sa, sb, qa, qb = agg[f"s{i}"], agg[f"s{j}"], agg[f"q{i}"], agg[f"q{j}"]
+            constant = first[f"lo{i}"] == first[f"hi{i}"] or first[f"lo{j}"] == first[f"hi{j}"]
+        else:
+            n = agg[f"n_{i}_{j}"]
+            sa, sb, qa, qb = (agg[f"{x}_{i}_{j}"] for x in ("sa", "sb", "qa", "qb"))
+            constant = agg[f"la_{i}_{j}"] == agg[f"ha_{i}_{j}"] or agg[f"lb_{i}_{j}"] == agg[f"hb_{i}_{j}"]
+        r = None
+        if n >= 2 and not constant:
+            sxy, sxx, syy = p - sa * sb / n, qa - sa * sa / n, qb - sb * sb / n
+            if sxx > 0 and syy > 0:
+                r = sxy / math.sqrt(sxx * syy)
+        for x, y in {(i, j), (j, i)}:
+            out.append((cols[x], cols[y], int(n), r))
+    return df.sparkSession.createDataFrame(out, "column_a string, column_b string, n_pairs bigint, pearson double")
 
 
 def distance_density(df: DataFrame, column: str = "haversine_distance", points: int = 200,
@@ -249,3 +292,43 @@ def distance_density(df: DataFrame, column: str = "haversine_distance", points:
     return sums.select(F.col("point").cast("int").alias("point"), grid(F.col("point")).alias("x"),
                        density.alias("density"),
                        (density * F.lit(n * (hi - lo) / hist_bins)).alias("expected_count"))
+
+
+# Diagnostics of the cleaned table: counted columns, histogram columns, box-plot columns.
+DIAGNOSTIC_COUNT_COLUMNS = ["vendor_id", "store_and_fwd_flag", "pickup_season", "pickup_part_of_day",
+                            "passenger_count"]
+DIAGNOSTIC_HISTOGRAM_BINS = {"haversine_distance": 40, "manhattan_distance": 40, "bearing": 40,
+                             "distance_hour_interaction": 40, "passenger_count": 40, "trip_duration": 40}
+
+
+def feature_diagnostics(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """Profiles of a cleaned table; each output is skipped when its columns are absent."""
+    from .sampling import log_points, map_points, sample_exact
+
+    have = set(cleaned.columns)
+    out: dict[str, DataFrame] = {}
+    counted = [(c, True) for c in DIAGNOSTIC_COUNT_COLUMNS if c in have]
+    if counted:
+        out["value_counts"] = value_counts(cleaned, counted)
+    bins = {c: b for c, b in DIAGNOSTIC_HISTOGRAM_BINS.items() if c in have}
+    if bins:
+        out["histograms"] = histograms(cleaned, bins)
+    if "haversine_distance" in have:
+        out["distance_density"] = distance_density(cleaned)
+    boxed = [c for c in BOX_COLUMNS if c in have]
+    if boxed:
+        out["box_stats"] = box_stats(cleaned, boxed)
+    numeric = [f.name for f in cleaned.schema.fields
+               if isinstance(f.dataType, (T.ByteType, T.IntegerType, T.LongType, T.DoubleType))]
+    if len(numeric) >= 2:
+        out["correlation_matrix"] = correlation_matrix(cleaned, numeric)
+    if {"pickup_hour", "pickup_datetime"} <= have:
+        out["pickups_by_time"] = pickups_by_time(cleaned)
+        if "trip_duration" in have:
+            out["median_duration_by_time"] = median_duration_by_time(cleaned)
+    if {"id", "pickup_latitude", "pickup_longitude"} <= have:
+        sampled = sample_exact(cleaned, 1000, 42)
+        out["map_points"] = map_points(sampled)
+    if {"id", "haversine_distance", "trip_duration"} <= have:
+        out["distance_duration_points"] = log_points(sample_exact(cleaned, 100_000, 42))
+    return out
