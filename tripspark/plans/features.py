@@ -86,15 +86,19 @@ HOLIDAY_DATES_SQL = """
 
 _ZONE_SQL = "CAST(round_even({x} * 100, 0) / 100 AS VARCHAR)"
 
-# Every raw trip with NaN coordinates as NULL and all derived features, unclipped.
-TRIP_FEATURES_SQL = f"""
+def trip_features_sql(table: str) -> str:
+    """Every trip of ``table`` with NaN coordinates as NULL and all derived features, unclipped."""
+    return _TRIP_FEATURES_TEMPLATE.replace("__TABLE__", table)
+
+
+_TRIP_FEATURES_TEMPLATE = f"""
   WITH c AS (
     SELECT *,
       CASE WHEN isnan(pickup_latitude) THEN NULL ELSE pickup_latitude END AS plat,
       CASE WHEN isnan(pickup_longitude) THEN NULL ELSE pickup_longitude END AS plon,
       CASE WHEN isnan(dropoff_latitude) THEN NULL ELSE dropoff_latitude END AS dlat,
       CASE WHEN isnan(dropoff_longitude) THEN NULL ELSE dropoff_longitude END AS dlon
-    FROM trip_records
+    FROM __TABLE__
   ), a AS (
     SELECT *, pow(sin((radians(dlat) - radians(plat)) / 2), 2)
               + cos(radians(plat)) * cos(radians(dlat)) * pow(sin((radians(dlon) - radians(plon)) / 2), 2) AS a,
@@ -127,6 +131,8 @@ TRIP_FEATURES_SQL = f"""
     CAST(pickup_zone = dropoff_zone AS INT) AS same_zone
   FROM a"""
 
+TRIP_FEATURES_SQL = trip_features_sql("trip_records")
+
 ENGINEER_FEATURES_SQL = f"""
 WITH t AS ({TRIP_FEATURES_SQL})
 SELECT id, haversine_distance, pickup_hour, pickup_day_of_week, pickup_month, pickup_day, pickup_quarter FROM t

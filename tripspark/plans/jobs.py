@@ -24,6 +24,7 @@ from ..sources import archives
 from ..sources.csv_export import read_csv, write_csv
 from ..sources.landing import land_table
 from ..sources.zone_store import load_zone_set, save_zone_set
+from .features import trip_features_sql
 from .modeling import side_tables
 from .profiling import PROCESSED_NUMERIC_COLUMNS, VALUE_COUNT_COLUMNS
 
@@ -149,3 +150,26 @@ def scan_trip_archives(spark: SparkSession, tables_dir: str, out_dir: str | None
     archives.quarantined_lines(unpacked).write.mode("overwrite").parquet(f"{out}/quarantine")
     archives.typed_rows(unpacked).write.mode("overwrite").parquet(f"{out}/landed")
     return spark.read.parquet(f"{out}/landed")
+
+
+# --- Reference statements (DuckDB) -------------------------------------------------
+
+_RAW_TEST_AS_TRAIN = """id, vendor_id, pickup_datetime, CAST(NULL AS TIMESTAMP) AS dropoff_datetime, passenger_count,
+  pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, store_and_fwd_flag,
+  CAST(NULL AS DOUBLE) AS trip_duration"""
+
+LAND_RAW_TRIPS_SQL = f"""
+SELECT 'train' AS split, * FROM trip_records
+UNION ALL
+SELECT 'test' AS split, {_RAW_TEST_AS_TRAIN} FROM test_trips
+"""
+
+_PROCESSED_PARTS = """haversine_distance, pickup_hour, pickup_day_of_week, pickup_month, pickup_day, pickup_quarter"""
+
+EDA_JOB_SQL = f"""
+SELECT 'train' AS split, {", ".join(RAW_TRIP_COLUMNS)}, {_PROCESSED_PARTS}
+FROM ({trip_features_sql("trip_records")})
+UNION ALL
+SELECT 'test' AS split, {_RAW_TEST_AS_TRAIN}, {_PROCESSED_PARTS}
+FROM ({trip_features_sql("test_trips")})
+"""

@@ -13,11 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..catalog import read_table
+from ..catalog import read_optional, read_table, table_path
+from ..models import preprocess as prep
+from ..models.boosting import BoostingParams, fit_boosting
+from ..models.linear import FEATURES, fit_linear
+from ..models.registry import TrainedModel, load_model, save_model
+from ..models.runs import append_run, latest_runs, run_rows
+from ..models.scoring import log_rows, score_request_table
 from ..operators import features as feat
-from ..operators.cleaning import CleaningModel, fit_cleaning, numeric_columns, prepare_for_fill, derive_features
+from ..operators.cleaning import CleaningModel, derive_features, fit_cleaning, numeric_columns, prepare_for_fill
 from ..operators.fingerprint import fingerprint
-from ..operators.quantiles import column_medians
+from ..operators.monitoring import regression_metrics
+from ..operators.quantiles import column_medians, median_expr
 from ..operators.requests import requests_as_trips, split_requests
 from ..operators.storage import broadcast_if_small, materialize
 from ..operators.zones import fit_high_traffic_zones
@@ -25,11 +32,6 @@ from ..schemas import DEFAULT_MODEL, REQUEST_FIELDS, TARGET
 from ..session import fresh_workspace, workspace
 from ..sources import prediction_log as plog
 from ..sources.zone_store import load_zone_set, save_zone_set
-from ..models import preprocess as prep
-from ..models.boosting import BoostingParams, fit_boosting, params_dict
-from ..models.linear import fit_linear
-from ..models.registry import TrainedModel, load_model, save_model
-from ..models.runs import append_run, latest_runs, run_rows
 
 SIDE_TABLES = ("weather_obs", "zone_traffic")
 HOLDOUT_SHARE = 0.2
@@ -52,7 +54,6 @@ def registry_for(spark: SparkSession, tables_dir: str) -> str:
 def side_tables(spark: SparkSession, tables_dir: str, with_sides: bool = True) -> list[DataFrame]:
     if not with_sides:
         return []
-    from ..catalog import read_optional, table_path
     return [t for t in (read_optional(spark, table_path(tables_dir, n)) for n in SIDE_TABLES) if t is not None]
 
 
@@ -95,7 +96,6 @@ def train(spark: SparkSession, tables_dir: str, algorithm: str, registry: str |
     else:
         model = TrainedModel(algorithm, ct.cleaning, pre, linear=fit_linear(pre.transform(train_side), pre, TARGET))
         run_params = {"test_size": HOLDOUT_SHARE, "random_state": SEED}
-    from ..operators.monitoring import regression_metrics
     final_row = regression_metrics(model.predict_cleaned(holdout), "prediction", TARGET).first()
     final = {"mae": final_row["mae"], "rmse": final_row["rmse"], "r2": final_row["r2"]}
     counts = split.groupBy("split").count().collect()
@@ -155,7 +155,6 @@ def _fill_medians(spark: SparkSession, tables_dir: str, exact: bool) -> DataFram
     zones = broadcast_if_small(load_zone_set(spark, f"{run_dir}/zones"))
     prepared = prepare_for_fill(derive_features(feat.engineer_features(trips), zones))
     cols = numeric_columns(prepared)
-    from ..operators.quantiles import median_expr
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
@@ -203,7 +202,6 @@ def one_hot_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preprocessed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature vectors of the cleaned training rows: imputed numeric block, then one-hot blocks."""
-    from ..models.linear import FEATURES
     split = _split(_cleaned_no_sides(spark, tables_dir))
     train_side = split.where("split = 'train'")
     numeric, categorical = prep.feature_columns(split)
@@ -254,25 +252,6 @@ def score_test_trips(spark: SparkSession, tables_dir: str, model_name: str = DEF
     return materialize(out, fresh_workspace(spark, "scored_test_trips"))
 
 
-def score_request_table(spark: SparkSession, requests: DataFrame, models: dict[str, TrainedModel],
-                        default: str = DEFAULT_MODEL) -> tuple[DataFrame, DataFrame]:
-    """(scored valid requests, rejected requests with reasons).
-
-    Each valid request is scored by the model it names, or the default one.
-    """
-    valid, rejected = split_requests(requests)
-    trips = requests_as_trips(valid).withColumn("model_used", F.coalesce(F.col("algorithm"), F.lit(default))
-                                                if "algorithm" in valid.columns else F.lit(default))
-    parts = []
-    for name, model in models.items():
-        part = trips.where(F.col("model_used") == name)
-        parts.append(model.predict(part, (), "predicted_trip_duration_seconds"))
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    return scored, rejected
-
-
 def _request_models(spark: SparkSession, tables_dir: str, requests: DataFrame) -> dict[str, TrainedModel]:
     names = {DEFAULT_MODEL} | {r[0] for r in requests.where(F.col("algorithm").isNotNull())
                                .select("algorithm").distinct().collect()
@@ -282,7 +261,7 @@ def _request_models(spark: SparkSession, tables_dir: str, requests: DataFrame) -
 
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "live_requests")
-    scored, _ = score_request_table(spark, requests, _request_models(spark, tables_dir, requests))
+    scored, _ = score_request_table(requests, _request_models(spark, tables_dir, requests))
     return scored.select("request_id", "model_used", "predicted_trip_duration_seconds")
 
 
@@ -312,19 +291,13 @@ def log_scored_requests(scored: DataFrame, log_path: str, batch_label: str = "li
     spark = scored.sparkSession
     logged = plog.read_log(spark, log_path).where(F.col("request_id").isNotNull()).select("request_id")
     fresh = scored.dropDuplicates(["request_id"]).join(logged, "request_id", "left_anti")
-    rows = fresh.select(
-        F.lit(batch_label).alias("batch_label"), "model_used",
-        F.col("predicted_trip_duration_seconds").alias("predicted_seconds"),
-        F.lit(None).cast("double").alias("actual_seconds"),
-        *[F.col(c) for c in REQUEST_FIELDS if c != "pickup_datetime"],
-        F.date_format("pickup_datetime", "yyyy-MM-dd HH:mm:ss").alias("pickup_datetime"), "request_id")
-    return plog.append_predictions(rows, log_path)
+    return plog.append_predictions(log_rows(fresh, batch_label).drop("pickup_time"), log_path)
 
 
 def log_live_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate, score and log live requests (once per request id) under 'live'."""
     requests = read_table(spark, tables_dir, "live_requests")
-    scored, _ = score_request_table(spark, requests, _request_models(spark, tables_dir, requests))
+    scored, _ = score_request_table(requests, _request_models(spark, tables_dir, requests))
     appended = log_scored_requests(scored, _seeded_log(spark, tables_dir))
     return appended.select("log_id", "request_id", "batch_label", "model_used", "predicted_seconds",
                            "actual_seconds", "absolute_error",
@@ -368,3 +341,12 @@ def replay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "absolute_error", "vendor_id", "passenger_count",
                            F.col("pickup_datetime").try_cast("timestamp_ntz").alias("pickup_datetime"),
                            "store_and_fwd_flag")
+
+
+# --- Reference statements (DuckDB) -------------------------------------------------
+
+# Cleaning keeps every row and leaves the target as it is.
+FEATURES_AND_TARGET_SQL = """
+SELECT id, trip_duration FROM trip_records
+WHERE trip_duration IS NOT NULL AND NOT isnan(trip_duration) AND NOT isinf(trip_duration)
+"""
