@@ -49,7 +49,14 @@ class TrainedModel:
         return scored.select(*[F.col(f"_in_{c}").alias(c) for c in keep], output)
 
     def predict(self, raw: DataFrame, side_tables=(), output: str = "prediction") -> DataFrame:
-        return self.predict_cleaned(self.clean(raw, side_tables), output)
+        """The input rows, unchanged, with the model's prediction added as ``output``.
+
+        The raw columns travel through cleaning packed in one struct column,
+        which the feature steps neither drop, clip nor fill.
+        """
+        packed = raw.withColumn("_raw", F.struct(*[F.col(c) for c in raw.columns]))
+        scored = self.predict_cleaned(self.clean(packed, side_tables), output)
+        return scored.select("_raw.*", output)
 
 
 def model_path(registry: str, name: str) -> str:
