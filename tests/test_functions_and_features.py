@@ -2,7 +2,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripspark.functions import geo, temporal
 from tripspark.operators import features as feat

@@ -147,3 +147,20 @@ def test_request_validation_reasons_in_column_order(spark):
     assert got[2] == (False, ["vendor_id", "passenger_count", "pickup_datetime", "pickup_longitude",
                               "dropoff_latitude", "store_and_fwd_flag"])
     assert got[3] == (False, ["passenger_count", "pickup_datetime", "store_and_fwd_flag", "algorithm"])
+
+
+def test_exact_quantiles_by_selection_match_numpy(spark, monkeypatch):
+    import numpy as np
+
+    from tripspark.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 10)
+    monkeypatch.setattr(quantiles, "BAND_LIMIT", 50)
+    df = spark.range(5003).selectExpr("rand(3) * 1000 AS a",
+                                      "CASE WHEN id % 7 = 0 THEN NULL WHEN id % 11 = 0 THEN double('NaN') "
+                                      "ELSE randn(5) END AS c")
+    got = quantiles.exact_quantiles(df, ["a", "c"], [0.0, 0.25, 0.5, 0.9, 1.0])
+    pdf = df.toPandas()
+    for c in ("a", "c"):
+        want = np.quantile(pdf[c].dropna().to_numpy(), [0.0, 0.25, 0.5, 0.9, 1.0])
+        assert np.allclose(got[c], want, rtol=0, atol=1e-12)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import is_present, nan_to_null
-from .quantiles import DEFAULT_ACCURACY, quantile_expr
+from .quantiles import DEFAULT_ACCURACY, exact_quantiles
 
 # Functions of this module run inside Python workers; ship them by value so
 # executors need not have the package installed.
@@ -48,21 +48,23 @@ def _present(df: DataFrame, name: str) -> Column:
 
 
 def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max of each column, in one aggregation."""
+    """Count, mean, sample std, min, exact quartiles and max of each column.
+
+    Moments come from one aggregation and quartiles from ``exact_quantiles``;
+    the result is one small row per column.
+    """
     aggs = []
     for i, c in enumerate(cols):
         v = nan_to_null(F.col(c).cast("double"))
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-                 F.min(v).alias(f"min{i}"), quantile_expr(v, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-                 F.max(v).alias(f"max{i}")]
-    row = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"),
-                        F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                        F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("p25"),
-                        F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"),
-                        F.col(f"max{i}").alias("max"))
-               for i, c in enumerate(cols)]
-    return row.select(F.inline(F.array(*structs)))
+                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
+    row = df.agg(*aggs).first()
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    out = [(c, int(row[f"n{i}"]), row[f"mean{i}"], row[f"std{i}"], row[f"min{i}"], *quartiles[c], row[f"max{i}"])
+           for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(
+        out, "column_name string, count bigint, mean double, std double, min double, p25 double, p50 double, "
+             "p75 double, max double")
 
 
 def value_counts(df: DataFrame, columns: list[tuple[str, bool]]) -> DataFrame:
@@ -179,24 +181,36 @@ def histograms(df: DataFrame, bins: dict[str, int] | None = None) -> DataFrame:
 
 
 def box_stats(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Quartiles, 1.5-IQR whiskers and outlier counts per column, in two aggregations."""
+    """Quartiles, 1.5-IQR whiskers and outlier counts per column.
+
+    Exact quartiles first (a few numbers per column), then one aggregation
+    against the broadcast fences (one row per column) finds whiskers and outliers.
+    """
     cols = BOX_COLUMNS if cols is None else cols
-    values = _stacked_values(df, cols)
-    q = (values.groupBy("column_name")
-         .agg(F.count(F.lit(1)).alias("n"), quantile_expr(F.col("x"), [0.25, 0.5, 0.75]).alias("_q"))
-         .select("column_name", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3")))
-    iqr = F.col("q3") - F.col("q1")
-    q = q.withColumns({"_fence_lo": F.col("q1") - 1.5 * iqr, "_fence_hi": F.col("q3") + 1.5 * iqr})
-    joined = values.join(F.broadcast(q), "column_name")  # one row per column
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    fences = []
+    for c in cols:
+        q1, med, q3 = quartiles[c]
+        if q1 is None:
+            continue
+        iqr = q3 - q1
+        fences.append((c, q1, med, q3, q1 - 1.5 * iqr, q3 + 1.5 * iqr))
+    spark = df.sparkSession
+    schema = ("column_name string, n bigint, q1 double, median double, q3 double, lower_whisker double, "
+              "upper_whisker double, outliers bigint")
+    if not fences:
+        return spark.createDataFrame([], schema)
+    q = spark.createDataFrame(fences, "column_name string, q1 double, median double, q3 double, "
+                                      "_fence_lo double, _fence_hi double")
+    joined = _stacked_values(df, cols).join(F.broadcast(q), "column_name")
     x = F.col("x")
     inside_lo, inside_hi = x >= F.col("_fence_lo"), x <= F.col("_fence_hi")
-    return (joined.groupBy("column_name", "n", "q1", "median", "q3")
-            .agg(F.min(F.when(inside_lo, x)).alias("lower_whisker"),
+    return (joined.groupBy("column_name", "q1", "median", "q3")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n"),
+                 F.min(F.when(inside_lo, x)).alias("lower_whisker"),
                  F.max(F.when(inside_hi, x)).alias("upper_whisker"),
                  F.count_if(~(inside_lo & inside_hi)).cast("bigint").alias("outliers"))
-            .select("column_name", F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
-                    "lower_whisker", "upper_whisker", "outliers"))
+            .select("column_name", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
