@@ -213,74 +213,97 @@ def box_stats(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
             .select("column_name", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"))
 
 
+_PAIR_SUMS_SCHEMA = ("i int, j int, n double, sa double, sb double, qa double, qb double, p double, "
+                     "la double, ha double, lb double, hb double")
+
+
+def _pair_sums(k: int, centre: list[float]):
+    """Per partition: pairwise-complete sums of centred values for every column pair, as k*k rows.
+
+    With X the centred values (0 where missing) and M the presence mask, the
+    pair counts, sums, sums of squares and cross products are the matrix
+    products M'M, X'M, (X*X)'M and X'X.
+    """
+    def run(batches):
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64") - np.asarray(centre)
+            m = ~np.isnan(x)
+            x0 = np.where(m, x, 0.0)
+            mf = m.astype("float64")
+            n, s, q, p = mf.T @ mf, x0.T @ mf, (x0 * x0).T @ mf, x0.T @ x0
+            lo = np.full((k, k), np.inf)
+            hi = np.full((k, k), -np.inf)
+            for j in range(k):
+                rows = np.where(m & m[:, [j]], x, np.nan)
+                if rows.size:
+                    with np.errstate(all="ignore"):
+                        lo[:, j] = np.fmin(lo[:, j], np.nanmin(np.where(np.isnan(rows), np.inf, rows), axis=0))
+                        hi[:, j] = np.fmax(hi[:, j], np.nanmax(np.where(np.isnan(rows), -np.inf, rows), axis=0))
+            ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+            yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "sa": s.ravel(), "sb": s.T.ravel(),
+                                "qa": q.ravel(), "qb": q.T.ravel(), "p": p.ravel(), "la": lo.ravel(),
+                                "ha": hi.ravel(), "lb": lo.T.ravel(), "hb": hi.T.ravel()})
+    return run
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both are present.
 
-    A first aggregation gives each column's present count, mean, minimum and
-    maximum. Values are then centred on their mean (so sums of squares do not
-    cancel) and a second aggregation collects plain sums: for two columns that
-    are never missing only the sum of products is needed; a pair involving a
-    column with gaps also needs its pairwise-complete count, sums, squares and
-    range. Those sums (a few numbers per pair) are turned into coefficients on
-    the driver. The coefficient is NULL with fewer than two pairs or a constant side.
+    A first aggregation gives each column's mean, used to centre the values so
+    sums of squares do not cancel. Each partition then turns its rows into
+    pairwise-complete sums for all column pairs with a few NumPy matrix
+    products (k*k rows per partition, whatever its size); Spark adds them up by
+    pair, and the k*k totals become coefficients on the driver. The coefficient
+    is NULL with fewer than two pairs or a constant side.
     """
     k = len(cols)
     values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(f"_x{i}") for i, c in enumerate(cols)])
-    first = values.selectExpr("count(1) AS rows", *[f"count(_x{i}) AS n{i}" for i in range(k)],
-                              *[f"avg(_x{i}) AS m{i}" for i in range(k)], *[f"min(_x{i}) AS lo{i}" for i in range(k)],
-                              *[f"max(_x{i}) AS hi{i}" for i in range(k)]).first()
-    rows = first["rows"]
-    complete = [first[f"n{i}"] == rows for i in range(k)]
-    centred = values.selectExpr(
-        *[f"_x{i} - {float(first[f'm{i}'] or 0.0)!r}D AS _v{i}" for i in range(k)],
-        *[f"_x{i}" for i in range(k)])
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    aggs = []
-    for i, j in pairs:
-        aggs.append(f"sum(_v{i} * _v{j}) AS p_{i}_{j}")
-        if not (complete[i] and complete[j]):
-            both = f"_v{i} IS NOT NULL AND _v{j} IS NOT NULL"
-            aggs += [f"count_if({both}) AS n_{i}_{j}",
-                     f"sum(CASE WHEN {both} THEN _v{i} END) AS sa_{i}_{j}",
-                     f"sum(CASE WHEN {both} THEN _v{j} END) AS sb_{i}_{j}",
-                     f"sum(CASE WHEN {both} THEN _v{i} * _v{i} END) AS qa_{i}_{j}",
-                     f"sum(CASE WHEN {both} THEN _v{j} * _v{j} END) AS qb_{i}_{j}",
-                     f"min(CASE WHEN {both} THEN _x{i} END) AS la_{i}_{j}",
-                     f"max(CASE WHEN {both} THEN _x{i} END) AS ha_{i}_{j}",
-                     f"min(CASE WHEN {both} THEN _x{j} END) AS lb_{i}_{j}",
-                     f"max(CASE WHEN {both} THEN _x{j} END) AS hb_{i}_{j}"]
-    for i in range(k):
-        if complete[i]:
-            aggs += [f"sum(_v{i}) AS s{i}", f"sum(_v{i} * _v{i}) AS q{i}"]
-    agg = centred.selectExpr(*aggs).first()
+    first = values.selectExpr(*[f"avg(_x{i}) AS m{i}" for i in range(k)]).first()
+    centre = [float(first[f"m{i}"]) if first[f"m{i}"] is not None else 0.0 for i in range(k)]
+    sums = (values.mapInPandas(_pair_sums(k, centre), _PAIR_SUMS_SCHEMA)
+            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "qa", "qb", "p")],
+                                   F.min("la").alias("la"), F.max("ha").alias("ha"),
+                                   F.min("lb").alias("lb"), F.max("hb").alias("hb"))
+            .collect())
+    by_pair = {(r["i"], r["j"]): r for r in sums}
     out = []
-    for i, j in pairs:
-        p = agg[f"p_{i}_{j}"]
-        if complete[i] and complete[j]:
-            n = rows
-            sa, sb, qa, qb = agg[f"s{i}"], agg[f"s{j}"], agg[f"q{i}"], agg[f"q{j}"]
-            constant = first[f"lo{i}"] == first[f"hi{i}"] or first[f"lo{j}"] == first[f"hi{j}"]
-        else:
-            n = agg[f"n_{i}_{j}"]
-            sa, sb, qa, qb = (agg[f"{x}_{i}_{j}"] for x in ("sa", "sb", "qa", "qb"))
-            constant = agg[f"la_{i}_{j}"] == agg[f"ha_{i}_{j}"] or agg[f"lb_{i}_{j}"] == agg[f"hb_{i}_{j}"]
-        r = None
-        if n >= 2 and not constant:
-            sxy, sxx, syy = p - sa * sb / n, qa - sa * sa / n, qb - sb * sb / n
-            if sxx > 0 and syy > 0:
-                r = sxy / math.sqrt(sxx * syy)
-        for x, y in {(i, j), (j, i)}:
-            out.append((cols[x], cols[y], int(n), r))
+    for i in range(k):
+        for j in range(k):
+            r = by_pair.get((i, j))
+            n = int(round(r["n"])) if r is not None else 0
+            pearson = None
+            if n >= 2 and r["la"] < r["ha"] and r["lb"] < r["hb"]:
+                sxy = r["p"] - r["sa"] * r["sb"] / n
+                sxx = r["qa"] - r["sa"] * r["sa"] / n
+                syy = r["qb"] - r["sb"] * r["sb"] / n
+                if sxx > 0 and syy > 0:
+                    pearson = sxy / math.sqrt(sxx * syy)
+            out.append((cols[i], cols[j], n, pearson))
     return df.sparkSession.createDataFrame(out, "column_a string, column_b string, n_pairs bigint, pearson double")
 
 
+def _kernel_sums(grid: list[float], h: float, chunk: int = 4096):
+    """Per partition: sum over its (value, count) rows of count * Gaussian kernel at each grid point."""
+    def run(batches):
+        g = np.asarray(grid)
+        total = np.zeros(len(g))
+        for pdf in batches:
+            x, n = pdf["x"].to_numpy(dtype="float64"), pdf["n"].to_numpy(dtype="float64")
+            for start in range(0, len(x), chunk):
+                z = (g[None, :] - x[start:start + chunk, None]) / h
+                total += (n[start:start + chunk, None] * np.exp(-0.5 * z * z)).sum(axis=0)
+        yield pd.DataFrame({"point": np.arange(len(g), dtype="int32"), "s": total})
+    return run
+
+
 def distance_density(df: DataFrame, column: str = "haversine_distance", points: int = 200,
                      hist_bins: int = 50) -> DataFrame:
     """Gaussian kernel density (Scott bandwidth) on an evenly spaced grid, scaled to counts.
 
-    The sample's size, deviation and range are four numbers read first; each
-    distinct value then adds ``count * kernel`` to every grid point, summed by a
-    partial-then-final aggregation over the grid position.
+    The sample's size, deviation and range are four numbers read first. Values
+    are then reduced to (value, count) by a shuffle, each partition adds its
+    kernels at the grid points with NumPy (one row per grid point out), and
+    Spark sums the partial curves by grid point.
     """
     x = nan_to_null(F.col(column).cast("double"))
     values = df.select(x.alias("x")).where(F.col("x").isNotNull())
@@ -293,19 +316,14 @@ def distance_density(df: DataFrame, column: str = "haversine_distance", points:
         return spark.createDataFrame([], schema)
     h = s * n ** (-1 / 5)
     step = (hi - lo) / (points - 1)
-
-    def grid(i: Column) -> Column:
-        return F.when(i == points - 1, F.lit(hi)).otherwise(F.lit(lo) + i * F.lit(step))
-
+    grid = [hi if i == points - 1 else lo + i * step for i in range(points)]
     compressed = values.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
-    kernels = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
-                          lambda i: F.col("n") * F.exp(-F.pow((grid(i) - F.col("x")) / F.lit(h), 2) / 2))
-    sums = (compressed.select(F.posexplode(kernels).alias("point", "k"))
-            .groupBy("point").agg(F.sum("k").alias("_sum")))
-    density = F.col("_sum") / F.lit(n * h * math.sqrt(2 * math.pi))
-    return sums.select(F.col("point").cast("int").alias("point"), grid(F.col("point")).alias("x"),
-                       density.alias("density"),
-                       (density * F.lit(n * (hi - lo) / hist_bins)).alias("expected_count"))
+    sums = (compressed.mapInPandas(_kernel_sums(grid, h), "point int, s double")
+            .groupBy("point").agg(F.sum("s").alias("s")).collect())
+    scale = n * h * math.sqrt(2 * math.pi)
+    rows = [(int(r["point"]), grid[r["point"]], r["s"] / scale, r["s"] / scale * n * (hi - lo) / hist_bins)
+            for r in sorted(sums, key=lambda r: r["point"])]
+    return spark.createDataFrame(rows, schema)
 
 
 # Diagnostics of the cleaned table: counted columns, histogram columns, box-plot columns.

@@ -26,7 +26,7 @@ from ..operators.fingerprint import fingerprint
 from ..operators.monitoring import regression_metrics
 from ..operators.quantiles import column_medians, median_expr
 from ..operators.requests import requests_as_trips, split_requests
-from ..operators.storage import broadcast_if_small, materialize
+from ..operators.storage import broadcast_if_small, materialize, spread
 from ..operators.zones import fit_high_traffic_zones
 from ..schemas import DEFAULT_MODEL, REQUEST_FIELDS, TARGET
 from ..session import fresh_workspace, workspace
@@ -66,7 +66,7 @@ def fit_cleaned_train(spark: SparkSession, tables_dir: str, with_sides: bool = T
     sides = side_tables(spark, tables_dir, with_sides)
     processed = feat.engineer_features(trips)
     cleaning = fit_cleaning(processed, zones, sides)
-    cleaned = materialize(cleaning.transform(processed, sides), f"{run_dir}/cleaned_train")
+    cleaned = materialize(spread(cleaning.transform(processed, sides)), f"{run_dir}/cleaned_train")
     return CleanedTrain(cleaning, cleaned, run_dir)
 
 
