@@ -98,7 +98,7 @@ def median_duration_by_time(df: DataFrame, exact: bool = True, accuracy: int = D
 
 
 def _bootstrap_medians(seed: int, replicates: int, chunk: int = 50):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         pdf = pdf.sort_values("x")
         x = pdf["x"].to_numpy(dtype="float64")
         c = pdf["n"].to_numpy(dtype="int64")
