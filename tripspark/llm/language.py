@@ -12,10 +12,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripspark.catalog import read_table
+from tripspark.llm.words import slices
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
@@ -59,13 +61,18 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, n
     n-grams for each language.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        for part in slices(batches):
+            for lang, texts in part.to_pandas().groupby("lang")["text"]:
                 codes, counts = np.unique(letter_ngrams("\n".join(texts)), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": codes, "n": counts})
+                before = seen.get(lang, (codes[:0], counts[:0]))
+                codes, place = np.unique(np.concatenate([before[0], codes]), return_inverse=True)
+                seen[lang] = codes, np.bincount(place, weights=np.concatenate([before[1], counts])).astype(np.int64)
+        for lang, (codes, counts) in seen.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts)], ["lang", "gram", "n"])
 
-    counted = (labelled.select("text", "lang").dropna().mapInPandas(count, "lang string, gram long, n long")
+    counted = (labelled.select("text", "lang").dropna().mapInArrow(count, "lang string, gram long, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size).toPandas()
