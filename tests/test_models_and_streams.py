@@ -51,8 +51,7 @@ def test_huber_boosting_beats_the_median_and_improves(spark):
     train, hold = df.where("id NOT LIKE '%7'"), df.where("id LIKE '%7'")
     pre = prep.fit_preprocessor(train, ["x"], ["cat"], scale=True)
     trees, steps = fit_boosting(pre.transform(train), pre.transform(hold), pre.numeric, pre.categorical,
-                                "trip_duration", BoostingParams(n_estimators=40, eval_every=10, checkpoint_every=20),
-                                pre.vocabulary)
+                                "trip_duration", BoostingParams(n_estimators=40, eval_every=10))
     median = float(np.median([r[0] for r in train.select("trip_duration").collect()]))
     ys = np.array([r[0] for r in hold.select("trip_duration").collect()])
     assert steps[-1]["mae"] < np.mean(np.abs(ys - median))
@@ -69,7 +68,7 @@ def small_models(spark, sf_small):
     registry = os.path.join(spark.sparkContext.getCheckpointDir() or "/tmp", "test-registry")
     modeling.train(spark, sf_small, "linear_regression", registry)
     modeling.train(spark, sf_small, "gradient_boosting", registry,
-                   params=BoostingParams(n_estimators=6, eval_every=3, checkpoint_every=3))
+                   params=BoostingParams(n_estimators=6, eval_every=3))
     return registry
 
 
@@ -144,10 +143,25 @@ def test_stream_scoring_logs_each_request_once_across_restarts(spark, sf_small,
         _feed(round_parts, f"{scratch}/rin", fed)
         stream = sscore.read_request_stream(spark, f"{scratch}/rin", max_files_per_trigger=1)
         sscore.start_score_and_log(stream, models, f"{scratch}/log", f"{scratch}/quarantine",
-                                   f"{scratch}/rck", redelivery_window="3650 days").awaitTermination()
+                                   f"{scratch}/rck").awaitTermination()
     logged = spark.read.parquet(f"{scratch}/log")
     valid_ids = {r.request_id for r in requests.where(F.col("request_id").isNotNull()).collect()}
     quarantined = {r.request_id for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
     ids = [r.request_id for r in logged.collect()]
     assert len(ids) == len(set(ids))
     assert set(ids) | quarantined == valid_ids
+
+
+def test_late_and_repeated_requests_are_logged_once(spark, sf_small, scratch, monkeypatch):
+    monkeypatch.setattr(sscore, "score_valid_requests", lambda valid, models, default: valid)
+    monkeypatch.setattr(sscore, "log_rows", lambda scored, label: scored.select("request_id", F.lit(None).cast("string").alias("pickup_datetime"), F.col("received_at").alias("pickup_time")))
+    requests = spark.read.parquet(f"{sf_small}/live_requests.parquet")
+    newest_first = [requests.where("request_id % 3 = 0"), requests.where("request_id % 3 = 1"), requests.where("request_id % 3 <> 1")]
+    for i, part in enumerate(newest_first):
+        part.orderBy(F.desc("received_at")).coalesce(1).write.parquet(f"{scratch}/parts/part{i}")
+    for i in range(3):
+        _feed([f"{scratch}/parts/part{i}"], f"{scratch}/in", [])
+        stream = sscore.read_request_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+        sscore.start_score_and_log(stream, {}, f"{scratch}/log", f"{scratch}/quarantine", f"{scratch}/ck").awaitTermination()
+    written = [r[0] for folder in ("log", "quarantine") for r in spark.read.parquet(f"{scratch}/{folder}").select("request_id").collect()]
+    assert sorted(written) == sorted(r[0] for r in requests.select("request_id").distinct().collect())

@@ -134,8 +134,8 @@ class Preprocessor:
 
 
 def fit_preprocessor(train_side: DataFrame, numeric: list[str], categorical: list[str], scale: bool,
-                     exact: bool = True) -> Preprocessor:
-    """Learn medians, modes, optional scaling and vocabularies on the training side.
+                     exact: bool = True, one_hot: bool = True) -> Preprocessor:
+    """Learn medians, modes, optional scaling and (for ``one_hot``) vocabularies on the training side.
 
     A numeric column without any value on the training side is dropped.
     """
@@ -148,7 +148,7 @@ def fit_preprocessor(train_side: DataFrame, numeric: list[str], categorical: lis
     if scale and kept:
         pre.scaling = {r["column_name"]: (float(r["mean"]), float(r["scale"]))
                        for r in scaling_parameters(imputed, kept).collect()}
-    if categorical:
+    if categorical and one_hot:
         vocab: dict[str, list[str]] = {c: [] for c in categorical}
         for r in one_hot_vocabulary(imputed, categorical).orderBy("column_name", "position").collect():
             vocab[r["column_name"]].append(r["category"])

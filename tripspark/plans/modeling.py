@@ -84,12 +84,12 @@ def train(spark: SparkSession, tables_dir: str, algorithm: str, registry: str |
     train_side, holdout = split.where("split = 'train'"), split.where("split = 'holdout'")
     numeric, categorical = prep.feature_columns(ct.cleaned)
     boosting = algorithm == "gradient_boosting"
-    pre = prep.fit_preprocessor(train_side, numeric, categorical, scale=boosting)
+    pre = prep.fit_preprocessor(train_side, numeric, categorical, scale=boosting, one_hot=not boosting)
     steps: list[dict] = []
     if boosting:
         p = params or BoostingParams()
         trees, steps = fit_boosting(pre.transform(train_side), pre.transform(holdout), pre.numeric,
-                                    pre.categorical, TARGET, p, pre.vocabulary)
+                                    pre.categorical, TARGET, p)
         model = TrainedModel(algorithm, ct.cleaning, pre, boosted=trees)
         run_params = {"n_estimators": p.n_estimators, "learning_rate": p.learning_rate, "max_depth": p.max_depth,
                       "loss": "huber", "test_size": HOLDOUT_SHARE, "random_state": SEED}

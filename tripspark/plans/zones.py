@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..catalog import read_table
+from ..catalog import read_optional, read_table, table_path
 from ..operators import enrich, zones
 from ..operators import features as feat
 from ..operators.storage import broadcast_if_small, materialize
@@ -51,7 +51,10 @@ def side_table_first_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = enrich.enrich_external(_trips(spark, tables_dir), read_table(spark, tables_dir, "weather_obs"))
+    """Trips with the weather at their pickup time; without a weather table, the trips alone."""
+    weather = read_optional(spark, table_path(tables_dir, "weather_obs"))
+    trips = _trips(spark, tables_dir)
+    out = trips if weather is None else enrich.enrich_external(trips, weather)
     cols = ["id", "pickup_datetime", "trip_duration"] + [c for c in enrich.SIDE_TABLE_PAYLOADS if c in out.columns]
     return out.select(*cols)
 
