@@ -3,6 +3,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tripspark.models.preprocess import holdout_split
@@ -164,3 +165,16 @@ def test_exact_quantiles_by_selection_match_numpy(spark, monkeypatch):
     for c in ("a", "c"):
         want = np.quantile(pdf[c].dropna().to_numpy(), [0.0, 0.25, 0.5, 0.9, 1.0])
         assert np.allclose(got[c], want, rtol=0, atol=1e-12)
+
+
+def test_plain_csv_lands_once_and_a_broken_run_leaves_nothing(spark, tmp_path):
+    # Made-up rows for the test; the last note does not fit the first schema.
+    source, landed = tmp_path / "trips.csv", f"{tmp_path}/landed"
+    source.write_text("id,note\na,\"x, y\"\na,\"x, y\"\nb,not a number\n")
+    with pytest.raises(PySparkException):
+        land_table(spark, str(source), landed, "csv", "id string, note int", header=True, mode="FAILFAST")
+    assert not (tmp_path / "landed").exists()
+    rows = land_table(spark, str(source), landed, "csv", "id string, note string", header=True)
+    assert sorted(map(tuple, rows.collect())) == [("a", "x, y"), ("a", "x, y"), ("b", "not a number")]
+    source.write_text("id,note\nc,later\n")
+    assert land_table(spark, str(source), landed, "csv").count() == 3

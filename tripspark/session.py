@@ -2,8 +2,8 @@
 
 Jobs that persist intermediate tables, models or stream checkpoints write
 below ``spark.checkpoint.dir``, the shared folder a cluster names for this
-purpose. Only when it is unset (a laptop or a test run) is a local folder
-chosen and registered as the checkpoint folder.
+purpose. Where it is unset, a local session (a laptop or a test run) registers
+a temporary folder instead, and a session on a cluster fails.
 """
 
 from __future__ import annotations
@@ -40,11 +40,13 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, choosing a local one only if none is set."""
+    """The session's shared checkpoint folder; a local session without one gets a temporary folder."""
     sc = spark.sparkContext
     value = sc.getConf().get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if value:
         return value.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
     local = os.path.join(tempfile.gettempdir(), f"tripspark-{os.getuid()}")
     os.makedirs(local, exist_ok=True)
     sc.setCheckpointDir(local)

@@ -16,6 +16,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def publish(spark: SparkSession, written: str, destination: str) -> None:
+    """Give a completely written folder its final name, which must still be free."""
+    fs, source = _fs_and_path(spark, written)
+    target = _fs_and_path(spark, destination)[1]
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"{destination} cannot take the rows written to {written}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a manifest) through the Hadoop API, overwriting it."""
     fs, hpath = _fs_and_path(spark, path)
