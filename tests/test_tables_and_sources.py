@@ -3,7 +3,7 @@ import io
 import zipfile
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tripspark.models.preprocess import holdout_split
@@ -171,7 +171,7 @@ def test_plain_csv_lands_once_and_a_broken_run_leaves_nothing(spark, tmp_path):
     # Made-up rows for the test; the last note does not fit the first schema.
     source, landed = tmp_path / "trips.csv", f"{tmp_path}/landed"
     source.write_text("id,note\na,\"x, y\"\na,\"x, y\"\nb,not a number\n")
-    with pytest.raises(PySparkException):
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         land_table(spark, str(source), landed, "csv", "id string, note int", header=True, mode="FAILFAST")
     assert not (tmp_path / "landed").exists()
     rows = land_table(spark, str(source), landed, "csv", "id string, note string", header=True)
