@@ -49,3 +49,20 @@ def test_planted_passages_are_found(spark):
     assert clean.columns == rows.columns
     assert {r["doc_id"] for r in clean.collect()} == {d for d, _ in documents} - {d for d, _ in found}
     assert find_passages(rows, benchmark.limit(0)).count() == 0 and find_passages(rows.limit(0), benchmark).count() == 0
+
+
+def test_long_items_quoted_in_part_or_in_another_order_are_found(spark):
+    random.seed(5)
+    items = [(i, [f"w{random.randrange(10**6)}" for _ in range(200 if i % 2 else 59)]) for i in range(60)]
+    documents = []
+    for i, words in items:
+        # A changed end of one repeated word, of other words, or the halves swapped.
+        end = len(words) * (7 if i % 2 == 0 else 8) // 59
+        changed = [["same"] * end, [f"x{random.randrange(10**6)}" for _ in range(end)]][i // 2 % 2]
+        leak = words[:-end] + changed if i % 3 else words[len(words) // 2:] + words[:len(words) // 2]
+        documents.append((i, " ".join(["before"] * 20 + leak + ["after"] * 20)))
+    items = [(i, " ".join(words)) for i, words in items]
+    right = {pair: best for i in range(60) for pair, best in brute(documents[i:i + 1], items[i:i + 1]).items()}
+    assert len(right) == 60 and sum(s <= 0.8 for s in right.values()) >= 30
+    found = find_passages(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in found.collect()} == right

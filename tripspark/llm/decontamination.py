@@ -1,10 +1,9 @@
 """Find benchmark passages inside documents, with DataFrame functions only.
 
-Windows as long as a benchmark item get a SimHash fingerprint. Fingerprints are cut into one
-block more than the allowed number of differing bits, so two within that distance agree in at
-least one block and meet in an equality join. An exact weighted-shingle similarity then
-decides. A passage as similar as asked shares a shingle with its item, so windows are laid
-only where a shared shingle places them.
+A document is compared with an item if they share one of the item's rarest shingles, of which
+so many are taken that no passage as similar as asked can do without all of them. Windows as
+long as the item are then laid wherever the best one can start, and their weighted-shingle
+similarity is computed exactly. No match is lost on the way.
 """
 
 from __future__ import annotations
@@ -18,54 +17,51 @@ from tripspark.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-BITS, BLOCKS = 64, 16
-RADIUS = BLOCKS - 1
 SHINGLES_PER_PASS = 100_000
 
 
-def _shingle(words: Column, at: Column) -> Column:
-    return F.xxhash64(F.slice(words, at, SHINGLE_WORDS))
-
-
-def _starts(words: Column) -> Column:
-    """Positions, from 1, at which a whole shingle starts."""
+def shingles(words: Column) -> Column:
+    """Hashes of all runs of five words, in their order."""
     last = F.size(words) - (SHINGLE_WORDS - 1)
-    return F.when(last > 0, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(F.array().cast("array<int>"))
-
+    starts = F.when(last > 0, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, SHINGLE_WORDS)))
 
-def simhash(words: Column) -> Column:
-    """64-bit fingerprint of an array of words: each bit is what the hashes of most words have there."""
 
-    def bits(hashes: Column) -> Column:
-        def ones(at: Column) -> Column:
-            return F.aggregate(hashes, F.lit(0), lambda total, h: total + F.getbit(h, at).cast("int"))
-
-        return F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda at: (ones(at) * 2 > F.size(hashes)).cast("long"))
+def weighted_similarity(a: Column, b: Column) -> Column:
+    """Weighted Jaccard similarity of two shingle arrays; a shingle weighs as often as it occurs."""
 
-    return F.aggregate(once(F.transform(words, lambda w: F.xxhash64(w)), bits), F.lit(0).cast("long"),
-                       lambda all_bits, bit: F.shiftleft(all_bits, 1).bitwiseOR(bit))
+    def occurrences(items: Column, item: Column) -> Column:
+        return F.size(F.filter(items, lambda x: x == item))
 
+    common = F.array_intersect(a, b)
+    weighed = F.aggregate(common, F.lit(0), lambda total, s: total + F.least(occurrences(a, s), occurrences(b, s)))
+    shared = F.when(F.size(F.array_distinct(b)) == F.size(b), F.size(common)).otherwise(weighed)
+    return once(shared, lambda both: both / (F.size(a) + F.size(b) - both))
 
-def _with_blocks(rows: DataFrame) -> DataFrame:
-    width = BITS // BLOCKS
-    blocks = F.array(*[F.shiftrightunsigned("fingerprint", k * width).bitwiseAND(2**width - 1) for k in range(BLOCKS)])
-    return rows.select("*", F.posexplode(blocks).alias("block", "block_bits"))
 
+def _least_shared(n_shingles: Column) -> Column:
+    """How many of an item's shingles a window as similar as asked holds at least."""
+    return F.ceil(n_shingles * SIMILARITY).cast("int")
 
-def weighted_similarity(a: Column, b: Column) -> Column:
-    """Weighted Jaccard similarity of two word arrays; a shingle weighs as often as it occurs."""
 
-    def shingles(words: Column) -> Column:
-        return F.transform(_starts(words), lambda at: _shingle(words, at))
+def _best_window(text: Column, item: Column) -> Column:
+    """`similarity` and negated `start` of the window of `text` most similar to `item`, both as shingles.
 
-    def occurrences(items: Column, item: Column) -> Column:
-        return F.size(F.filter(items, lambda x: x == item))
+    Moving a window on to its next shingle that the item has never makes it less similar, so
+    the best one is among those that start with such a shingle. Windows that place a shared
+    shingle as in the item come on top: of equally similar windows the first is taken, which
+    is then the one that lies like the item.
+    """
+    length, least = F.size(item), _least_shared(F.size(item))
+    shared = F.filter(F.sequence(F.lit(1), F.size(text)), lambda at: F.array_contains(item, F.get(text, at - 1)))
 
-    def compare(pair: Column) -> Column:
-        shared = F.aggregate(F.array_intersect(pair.a, pair.b), F.lit(0), lambda total, s: total + F.least(occurrences(pair.a, s), occurrences(pair.b, s)))
-        return once(shared, lambda both: both / (F.size(pair.a) + F.size(pair.b) - both))
+    def best(places: Column) -> Column:
+        full = F.filter(places, lambda at, k: F.get(places, k + least - 1) < at + length)
+        aligned = F.transform(places, lambda at: F.greatest(at - F.array_position(item, F.get(text, at - 1)).cast("int") + 1, F.lit(1)))
+        return F.array_max(F.transform(F.array_distinct(F.concat(full, aligned)), lambda at: F.struct(
+            once(F.slice(text, at, length), lambda window: weighted_similarity(window, item)).alias("similarity"), (-at).alias("start"))))
 
-    return once(F.struct(shingles(a).alias("a"), shingles(b).alias("b")), compare)
+    return once(shared, best)
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -78,10 +74,13 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     and documents are each reported.
     """
     checkpoint_dir(documents.sparkSession)
-    items = (benchmark.select("item_id", lower_words(F.col("text")).alias("item_words")).where(F.size("item_words") >= SHINGLE_WORDS)
-             .withColumns({"n_words": F.size("item_words"), "fingerprint": simhash(F.col("item_words"))}).checkpoint())
-    marks = items.select("n_words", F.explode(F.transform(_starts(F.col("item_words")), lambda at: F.struct(
-        at.alias("item_at"), _shingle(F.col("item_words"), at).alias("shingle")))).alias("_m")).select("n_words", "_m.*").distinct()
+    items = (benchmark.select("item_id", lower_words(F.col("text")).alias("_words")).where(F.size("_words") >= SHINGLE_WORDS)
+             .select("item_id", F.size("_words").alias("n_words"), shingles(F.col("_words")).alias("item"))
+             .checkpoint().withColumn("_item", F.monotonically_increasing_id()))
+    each = items.select("_item", F.explode("item").alias("shingle"))
+    ranked = each.join(each.groupBy("shingle").count(), "shingle").groupBy("_item").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("_all"))
+    needed = F.slice("_all", 1, F.size("_all") - _least_shared(F.size("_all")) + 1)
+    marks = ranked.select("_item", F.explode(F.array_distinct(needed["shingle"])).alias("shingle")).checkpoint()
     passes = max(1, -(-marks.count() // SHINGLES_PER_PASS))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = [_search(texts, items, marks.where(F.pmod("shingle", F.lit(passes)) == k)) for k in range(passes)]
@@ -93,25 +92,18 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _search(texts: DataFrame, items: DataFrame, marks: DataFrame) -> DataFrame:
-    """Matches whose window is placed by one of `marks`, a bounded number of item shingles."""
+    """Matches of documents and items that share one of `marks`, a bounded number of item shingles."""
     known = ",".join(f"{row[0]}L" for row in marks.select("shingle").distinct().collect()) or "NULL"
-    last = f"size(w) - {SHINGLE_WORDS - 1}"
-    hits = f"""filter(if({last} > 0, sequence(1, greatest({last}, 1)), array()), at -> xxhash64(slice(w, at, {SHINGLE_WORDS})) IN ({known}))"""
-    held = (texts.select("doc_id", "text_hash", lower_words(F.col("text")).alias("_words"))
-            .select("doc_id", "text_hash", F.expr(f"transform(array(_words), w -> struct(w AS words, {hits} AS hits))[0]").alias("_h"))
-            .where(F.size("_h.hits") > 0).select("doc_id", "text_hash", "_h.words", "_h.hits"))
-    # Few documents share a shingle with an item. Their words are kept, so the rest need not be read again.
+    held = (texts.select("doc_id", "text_hash", once(lower_words(F.col("text")), shingles).alias("_own"))
+            .select("doc_id", "text_hash", F.expr(f"transform(array(_own), own -> struct(own, filter(own, s -> s IN ({known})) AS met))[0]").alias("_h"))
+            .where(F.size("_h.met") > 0).select("doc_id", "text_hash", "_h.own", F.array_distinct("_h.met").alias("met")))
+    # Few documents share a rare shingle with an item. Their shingles are kept, so the rest need not be read again.
     suspects = held.checkpoint().withColumn("_row", F.monotonically_increasing_id())
-    shared = suspects.select("_row", F.explode(F.transform("hits", lambda at: F.struct(at.alias("at"), _shingle(F.col("words"), at).alias("shingle")))).alias("_s")).select("_row", "_s.*")
-    windows = (shared.join(marks, "shingle").select("_row", "n_words", F.greatest(F.col("at") - F.col("item_at") + 1, F.lit(1)).alias("start_word")).distinct())
-    printed = (suspects.drop("hits").join(windows, "_row").withColumn("window", F.slice("words", F.col("start_word"), F.col("n_words")))
-               .drop("words").withColumn("fingerprint", simhash(F.col("window"))))
-    sides = _with_blocks(items.withColumnRenamed("fingerprint", "item_fingerprint").withColumn("fingerprint", F.col("item_fingerprint"))).drop("fingerprint")
-    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS
-    met = _with_blocks(printed).join(sides, ["n_words", "block", "block_bits"]).where(near)
-    pairs = met.dropDuplicates(["_row", "start_word", "n_words", "item_id", "item_fingerprint"])
-    return (pairs.withColumn("similarity", weighted_similarity(F.col("window"), F.col("item_words"))).where(F.col("similarity") >= SIMILARITY)
-            .select("doc_id", "text_hash", "item_id", "start_word", "n_words", "similarity"))
+    pairs = suspects.select("_row", F.explode("met").alias("shingle")).join(marks, "shingle").select("_row", "_item").distinct()
+    # Exploding the one window keeps the planner from computing it anew for the condition and every field.
+    best = F.explode(F.filter(F.array(_best_window(F.col("own"), F.col("item"))), lambda window: window.similarity >= SIMILARITY))
+    return (suspects.drop("met").join(pairs, "_row").join(items, "_item").select("doc_id", "text_hash", "item_id", "n_words", best.alias("_best"))
+            .select("doc_id", "text_hash", "item_id", (-F.col("_best.start")).alias("start_word"), "n_words", "_best.similarity"))
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
