@@ -17,8 +17,14 @@ from tripspark.session import fresh_workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without a text or without a letter."""
-    found = language.predict_language(docs, language.learn_profiles(docs))
+    """Drop documents that are in no language: those without a text or without a letter.
+
+    If no document names its language, none can be predicted, and the letters alone decide.
+    """
+    profiles = language.learn_profiles(docs.where(F.col("lang") != language.UNKNOWN))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predict_language(docs, profiles)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

@@ -22,3 +22,11 @@ def test_every_stage_takes_effect(spark, scratch):
     pieces = corpus_pipeline.run(spark, scratch).toPandas()
     assert set(pieces.doc_id) == {0, 5}
     assert all(np.frombuffer(own.sort_values("start").ids.iloc[-1], "<u4")[-1] == 1 for _, own in pieces.groupby("doc_id"))
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(0, "plain words"), (1, "\u0436"), (2, None), (3, "123 456"), (4, "")]
+    for lang in (None, "und"):
+        documents = spark.createDataFrame([(i, t, lang) for i, t in rows], "doc_id long, text string, lang string")
+        kept = corpus_pipeline.keep_known_languages(spark, documents, "")
+        assert kept.columns == documents.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
