@@ -24,6 +24,21 @@ def test_odd_pages_render():
     assert len(render("<p>word " * 50_000).split()) == 50_000
 
 
+def test_a_head_without_end_tag_hides_no_text():
+    assert render("<head><title>x</title>Hello<br>world") == "Hello\nworld"
+    assert render("<head><title>x</title>\n<meta name=a><br>one<p>two") == "one\n\ntwo"
+    assert render("<head><head><title>x</title><li>first<li>second") == "- first\n- second"
+    assert render("<table><tr><td><head><td>cell</table>") == " | cell"
+    assert render("<head><noscript><img>no</noscript><style>no</style></head><body>yes") == "yes"
+
+
+def test_drawings_and_formulas_show_their_text():
+    drawing = "<svg><title>no</title><desc>no</desc><path d='M0'/><text>May</text><text>June</text></svg>"
+    assert render(f"<p>Sales {drawing} rise") == "Sales\nMay\nJune\nrise"
+    assert render("<p>so <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></semantics></math>.") == "so x=2."
+    assert render("<desc>shown</desc>") == "shown"
+
+
 def test_every_page_keeps_its_row(spark, sf_small):
     pages = spark.createDataFrame([(1, None, "x"), (1, "<p>a", "y"), (1, "<p>a", "y")], "page_id long, html string, page_text string")
     assert sorted(r["page_text"] for r in render_pages(pages).collect()) == ["", "a", "a"]

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from tripspark.catalog import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object datalist audio video canvas svg math".split())
+UNSEEN = frozenset("head title script style template noscript iframe object datalist audio video canvas".split())
+#: Tags that hide their text inside drawings and formulas only, and those that leave a head open.
+UNDRAWN = frozenset("desc metadata annotation annotation-xml".split())
+IN_HEAD = frozenset("html head title base basefont bgsound link meta script style template noscript noframes".split())
 #: Blocks with a blank line around them, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure form fieldset hr".split())
-PLAIN = frozenset("address article aside body caption dd details dialog div dt figcaption footer header html legend li main menu nav section summary tbody tfoot thead tr option".split())
+PLAIN = frozenset("address article aside body caption dd details dialog div dt figcaption footer header html legend li main menu nav section summary tbody tfoot thead tr option text".split())
 #: An opening tag ends the nearest open element of these tags, unless one of the second set lies between.
 IMPLIED = {
     "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option", "select"),
@@ -55,14 +58,21 @@ class _Tree(HTMLParser):
             if self.open[at][0] in within:
                 return
 
+    def end_head(self, from_within: bool = False) -> None:
+        """Close a head that is the innermost open element, or any if `from_within`."""
+        while self.open[-1][0] == "head" or from_within and self.count["head"] > 0:
+            self.end(frozenset(["head"]), frozenset())
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in SPACED or tag in PLAIN:
+        if tag not in IN_HEAD:
+            self.end_head(tag == "body")
+        # The labels of a drawing stand on lines of their own, but leave the paragraph around it open.
+        if tag in SPACED or tag in PLAIN and tag != "text":
             self.end(frozenset(["p"]), frozenset(["td", "th", "table", "button"]))
         if tag in IMPLIED:
             self.end(*IMPLIED[tag])
-        elif tag == "body" or self.open[-1][0] == "head" and tag not in VOID and tag not in UNSEEN:
-            self.end(frozenset(["head"]), frozenset())
-        hidden = tag in UNSEEN or any(k == "hidden" or k == "style" and v and _HIDDEN_STYLE.search(v) for k, v in attrs)
+        drawn = self.count["svg"] > 0 or self.count["math"] > 0
+        hidden = tag in UNSEEN or drawn and tag in UNDRAWN or any(k == "hidden" or k == "style" and v and _HIDDEN_STYLE.search(v) for k, v in attrs)
         node = [tag, hidden]
         self.open[-1].append(node)
         if tag not in VOID:
@@ -74,6 +84,8 @@ class _Tree(HTMLParser):
             self.end(frozenset([tag]), frozenset(["table"]) if tag not in ("table", "body", "html") else frozenset())
 
     def handle_data(self, data: str) -> None:
+        if not _BLANKS.fullmatch(data):
+            self.end_head()
         self.open[-1].append(data)
 
 
