@@ -39,3 +39,9 @@ def read_text(spark: SparkSession, path: str) -> str:
     if not fs.exists(hpath):
         raise FileNotFoundError(path)
     return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that the calling job has written itself in the same run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
