@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripspark.models import preprocess as prep
 from tripspark.models.boosting import BoostingParams, fit_boosting
-from tripspark.models.linear import PREDICTION, fit_linear
+from tripspark.models.linear import PREDICTION, LinearModel, feature_vectors, fit_linear
 from tripspark.models.registry import load_model, save_model
 from tripspark.operators.monitoring import batch_summary, drift_check
 from tripspark.plans import modeling
@@ -37,12 +37,37 @@ def test_linear_matches_least_squares(spark):
     assert np.allclose(got, design @ coef, atol=1e-4)
 
 
+def test_linear_is_exact_with_thousands_of_routes(spark, scratch):
+    """Thousands of routes nested in zones, a feature that follows from the zone, and a constant one."""
+    rng = np.random.default_rng(3)
+    n, fitted = 8_700, 8_400
+    route, season = np.arange(n) % 4200 + 60 * (np.arange(n) >= fitted), rng.integers(0, 4, n)
+    route[:fitted:97], route[fitted:fitted + 99] = 0, 4200 + np.arange(99)
+    zone = np.where(route == 0, rng.integers(0, 60, n), route % 60)
+    x = rng.normal(-74, 0.05, n)
+    y = 300 + 900 * (x + 74) + 40.0 * zone + 20 * (route % 17) + 5.0 * season + rng.normal(0, 30, n)
+    rows = [(i, float(x[i]), float(zone[i] < 9), 2.0, f"r{route[i]}", f"z{zone[i]}", f"s{season[i]}", float(y[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, x double, busy double, fixed double, route string, zone string, season string, y double")
+    pre = prep.Preprocessor(["x", "busy", "fixed"], ["route", "zone", "season"])
+    model = fit_linear(df.where(f"id < {fitted}"), pre, "y")
+    model.save(scratch)
+    model = LinearModel.load(spark, scratch)
+
+    hot = [np.eye(int(codes.max()) + 1)[codes] for codes in (route[:fitted], zone[:fitted], season[:fitted])]
+    design = np.column_stack([np.ones(fitted), x[:fitted] + 74, zone[:fitted] < 9, np.full(fitted, 2.0), *hot])
+    wanted = design @ np.linalg.lstsq(design, y[:fitted], rcond=1e-11)[0]
+    got = np.array([r[0] for r in model.transform(df).orderBy("id").select(PREDICTION).collect()])
+    assert len(model.effects.where("feature = 'route'").collect()) > 4096
+    assert np.allclose(got[:fitted], wanted, atol=1e-5)
+    # New routes are predicted from the zone and the rest; what is left is the part of their own.
+    assert np.abs(got[fitted:] - y[fitted:]).mean() < 130 < np.abs(y[fitted:] - y.mean()).mean()
+
+
 def test_unseen_category_encodes_as_zeros(spark):
     df = _frame(spark, 60)
     pre = prep.fit_preprocessor(df, ["x"], ["cat"], scale=False)
-    model = fit_linear(pre.transform(df), pre, "trip_duration")
     new = spark.createDataFrame([("n1", 2.0, "zzz", 0.0)], df.schema)
-    vec = model.transform(pre.transform(new)).select("_features").first()[0]
+    vec = feature_vectors(pre.transform(new), pre).select("_features").first()[0]
     assert vec.size == 1 + 3 and vec.toArray()[1:].tolist() == [0.0, 0.0, 0.0]
 
 

@@ -2,7 +2,7 @@
 
 A saved model is a folder holding ``manifest.json`` (cleaning medians,
 preprocessing, boosted trees, parameters, metrics, data fingerprint), the
-high-traffic zone set and, for the linear model, the MLlib pipeline. Scoring
+high-traffic zone set and, for the linear model, its coefficients and the table of category effects. Scoring
 repeats the training-time feature steps with the saved zones and medians.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from ..schemas import MODEL_NAMES
 from ..sources.fs import path_exists, read_text, write_text
 from ..sources.zone_store import load_zone_set, save_zone_set
 from .boosting import BoostedTrees
-from .linear import PREDICTION, intermediate_columns
+from .linear import PREDICTION, LinearModel
 from .preprocess import Preprocessor
 
 
@@ -30,7 +29,7 @@ class TrainedModel:
     name: str
     cleaning: CleaningModel
     preprocessor: Preprocessor
-    linear: PipelineModel | None = None
+    linear: LinearModel | None = None
     boosted: BoostedTrees | None = None
     info: dict = field(default_factory=dict)
 
@@ -45,7 +44,6 @@ class TrainedModel:
             scored = prepared.withColumn(output, self.boosted.predict_expr())
         else:
             scored = self.linear.transform(prepared).withColumnRenamed(PREDICTION, output)
-            scored = scored.drop(*intermediate_columns(self.preprocessor))
         return scored.select(*[F.col(f"_in_{c}").alias(c) for c in keep], output)
 
     def predict(self, raw: DataFrame, side_tables=(), output: str = "prediction") -> DataFrame:
@@ -72,7 +70,7 @@ def save_model(model: TrainedModel, registry: str) -> str:
         zones = spark.createDataFrame([], "zone string")
     save_zone_set(zones, f"{path}/zones")
     if model.linear is not None:
-        model.linear.write().overwrite().save(f"{path}/linear")
+        model.linear.save(f"{path}/linear")
     manifest = {"name": model.name, "cleaning_medians": model.cleaning.medians,
                 "preprocessor": model.preprocessor.to_dict(),
                 "boosted": model.boosted.to_dict() if model.boosted is not None else None,
@@ -90,7 +88,7 @@ def load_model(spark: SparkSession, registry: str, name: str) -> TrainedModel:
         raise FileNotFoundError(f"no saved model {name!r} at {path}")
     manifest = json.loads(read_text(spark, f"{path}/manifest.json"))
     zones = broadcast_if_small(load_zone_set(spark, f"{path}/zones"))
-    linear = PipelineModel.load(f"{path}/linear") if path_exists(spark, f"{path}/linear") else None
+    linear = LinearModel.load(spark, f"{path}/linear") if path_exists(spark, f"{path}/linear") else None
     boosted = BoostedTrees.from_dict(manifest["boosted"]) if manifest.get("boosted") else None
     return TrainedModel(manifest["name"], CleaningModel(zones, manifest["cleaning_medians"]),
                         Preprocessor.from_dict(manifest["preprocessor"]), linear, boosted, manifest.get("info", {}))

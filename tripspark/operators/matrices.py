@@ -1,0 +1,41 @@
+"""Adding up matrices that many tasks have computed, without sending them all to one place."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
+
+PART_SCHEMA = "place int, salt int, numbers binary"
+# Numbers in one part of a matrix, and tasks whose parts are added up together first.
+PART_SIZE = 1 << 18
+SALTS = 64
+
+
+def matrix_parts(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The sums of one task, cut into parts that are added up apart from each other."""
+    flat = np.ascontiguousarray(matrix, np.float64).ravel()
+    salt = TaskContext.get().partitionId() % SALTS
+    for place, start in enumerate(range(0, len(flat), PART_SIZE)):
+        yield pa.RecordBatch.from_pydict({
+            "place": pa.array([place], pa.int32()), "salt": pa.array([salt], pa.int32()),
+            "numbers": pa.array([flat[start:start + PART_SIZE].tobytes()], pa.binary())})
+
+
+def _add(numbers: pd.Series) -> bytes:
+    return sum(np.frombuffer(one) for one in numbers).tobytes()
+
+
+def sum_matrices(parts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """The sum over all tasks of the matrices behind ``parts``; zeros without any."""
+    add = F.pandas_udf(_add, BinaryType())
+    for keys in (["place", "salt"], ["place"]):
+        parts = parts.groupBy(*keys).agg(add("numbers").alias("numbers"))
+    found = sorted((row["place"], row["numbers"]) for row in parts.collect())
+    return np.frombuffer(b"".join(numbers for _, numbers in found)).reshape(shape) if found else np.zeros(shape)

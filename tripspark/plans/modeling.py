@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..catalog import read_optional, read_table, table_path
 from ..models import preprocess as prep
 from ..models.boosting import BoostingParams, fit_boosting
-from ..models.linear import FEATURES, fit_linear
+from ..models.linear import FEATURES, feature_vectors, fit_linear
 from ..models.registry import TrainedModel, load_model, save_model
 from ..models.runs import append_run, latest_runs, run_rows
 from ..models.scoring import log_rows, score_request_table
@@ -84,7 +84,7 @@ def train(spark: SparkSession, tables_dir: str, algorithm: str, registry: str |
     train_side, holdout = split.where("split = 'train'"), split.where("split = 'holdout'")
     numeric, categorical = prep.feature_columns(ct.cleaned)
     boosting = algorithm == "gradient_boosting"
-    pre = prep.fit_preprocessor(train_side, numeric, categorical, scale=boosting, one_hot=not boosting)
+    pre = prep.fit_preprocessor(train_side, numeric, categorical, scale=boosting, one_hot=False)
     steps: list[dict] = []
     if boosting:
         p = params or BoostingParams()
@@ -206,9 +206,7 @@ def preprocessed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     train_side = split.where("split = 'train'")
     numeric, categorical = prep.feature_columns(split)
     pre = prep.fit_preprocessor(train_side, numeric, categorical, scale=False)
-    model = fit_linear(pre.transform(train_side), pre, TARGET)
-    out = model.transform(pre.transform(split))
-    return out.select("id", "split", F.col(FEATURES).alias("features"), TARGET)
+    return feature_vectors(pre.transform(split), pre).select("id", "split", F.col(FEATURES).alias("features"), TARGET)
 
 
 # --- Training jobs ----------------------------------------------------------------
