@@ -150,21 +150,48 @@ def test_request_validation_reasons_in_column_order(spark):
     assert got[3] == (False, ["passenger_count", "pickup_datetime", "store_and_fwd_flag", "algorithm"])
 
 
-def test_exact_quantiles_by_selection_match_numpy(spark, monkeypatch):
+def test_exact_quantiles_by_selection_match_numpy(spark):
     import numpy as np
 
     from tripspark.operators import quantiles
 
-    monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 10)
-    monkeypatch.setattr(quantiles, "BAND_LIMIT", 50)
-    df = spark.range(5003).selectExpr("rand(3) * 1000 AS a",
-                                      "CASE WHEN id % 7 = 0 THEN NULL WHEN id % 11 = 0 THEN double('NaN') "
-                                      "ELSE randn(5) END AS c")
-    got = quantiles.exact_quantiles(df, ["a", "c"], [0.0, 0.25, 0.5, 0.9, 1.0])
+    df = spark.range(5003).selectExpr(
+        "rand(3) * 1000 AS a", "CASE WHEN id % 7 = 0 THEN NULL WHEN id % 11 = 0 THEN double('NaN') ELSE randn(5) END AS c",
+        "CASE WHEN id % 3 > 0 THEN -0.0D WHEN id % 2 = 0 THEN 0.0D ELSE -id * 1e300D END AS ties", "cast(NULL AS double) AS none", "id AS whole")
+    shares = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = quantiles.exact_quantiles(df, df.columns, shares)
     pdf = df.toPandas()
-    for c in ("a", "c"):
-        want = np.quantile(pdf[c].dropna().to_numpy(), [0.0, 0.25, 0.5, 0.9, 1.0])
-        assert np.allclose(got[c], want, rtol=0, atol=1e-12)
+    for c in ("a", "c", "ties", "whole"):
+        want = np.quantile(pdf[c].dropna().to_numpy(), shares)
+        assert np.allclose(got[c], want, rtol=1e-15, atol=1e-12)
+    assert got["none"] == [None] * 5
+
+
+def test_running_sums_cross_partitions(spark):
+    from tripspark.operators.ranks import running_sums
+
+    df = spark.range(0, 3000, 1, 7).selectExpr("if(id < 2900, 'big', 'small') AS g", "(id * 7919) % 3001 AS x", "id % 5 AS n")
+    found = running_sums(df, ["g"], "x", ["n"]).collect()
+    for group in ("big", "small"):
+        total = 0
+        for row in sorted((r for r in found if r["g"] == group), key=lambda r: r["x"]):
+            assert row["before_n"] == total
+            total += row["n"]
+
+
+def test_resampled_medians_follow_the_bootstrap(spark):
+    import numpy as np
+
+    from tripspark.operators.profile import _resampled_ranks
+
+    for n in (1, 2, 9, 40):
+        rng = np.random.default_rng(n)
+        drawn = _resampled_ranks(n, 40_000, rng)
+        assert drawn.min() >= 0 and drawn.max() < n and (drawn[0] <= drawn[1]).all()
+        plain = np.median(rng.integers(0, n, (40_000, n)), axis=1)
+        shares = [0.05, 0.25, 0.5, 0.75, 0.95]
+        assert abs(drawn.mean(axis=0).mean() - plain.mean()) < 0.1
+        assert np.abs(np.quantile(drawn.mean(axis=0), shares) - np.quantile(plain, shares)).max() <= 0.5
 
 
 def test_plain_csv_lands_once_and_a_broken_run_leaves_nothing(spark, tmp_path):

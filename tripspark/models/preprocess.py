@@ -13,11 +13,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from ..functions.numeric import non_finite_to_null
 from ..operators.cleaning import numeric_columns, string_columns
 from ..operators.quantiles import column_medians
+from ..operators.ranks import running_sums
 from ..schemas import NON_FEATURE_COLUMNS, TARGET
 
 HOLDOUT_SHARE = 0.2
@@ -77,10 +77,9 @@ def categorical_modes(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def one_hot_vocabulary(df: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct values per column with dense 0-based positions in code-point order."""
-    distinct = _stack(df, cols).where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    return distinct.select("column_name", F.col("value").alias("category"),
-                           (F.dense_rank().over(w) - 1).cast("int").alias("position"))
+    distinct = _stack(df, cols).where(F.col("value").isNotNull()).distinct().withColumn("one", F.lit(1))
+    return running_sums(distinct, ["column_name"], "value", ["one"]).select(
+        "column_name", F.col("value").alias("category"), F.col("before_one").cast("int").alias("position"))
 
 
 def scaling_parameters(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -20,6 +20,7 @@ from ..schemas import TARGET
 from . import features as feat
 from .enrich import enrich_external
 from .quantiles import column_medians
+from .storage import materialize
 
 UNKNOWN = "unknown"
 
@@ -88,10 +89,16 @@ class CleaningModel:
         return fill_gaps(prepare_for_fill(df), self.medians)
 
 
-def fit_cleaning(train_processed: DataFrame, zones: DataFrame | None,
-                 side_tables: list[DataFrame | None] | tuple = (), exact: bool = True) -> CleaningModel:
-    """Learn the fill medians of the cleaned train table given a (fitted) zone set."""
+def clean_train(train_processed: DataFrame, zones: DataFrame | None, side_tables: list[DataFrame | None] | tuple,
+                folder: str) -> tuple[CleaningModel, DataFrame]:
+    """Learn the fill medians on the training trips; returns them with the cleaned training table.
+
+    The features are derived and the side tables joined once: the table is written below
+    ``folder`` before its gaps are filled.
+    """
     df = derive_features(train_processed, zones)
     for side in side_tables:
         df = enrich_external(df, side)
-    return CleaningModel(zones, fit_fill_medians(prepare_for_fill(df), exact=exact))
+    unfilled = materialize(prepare_for_fill(df), f"{folder}/unfilled_train")
+    medians = fit_fill_medians(unfilled)
+    return CleaningModel(zones, medians), fill_gaps(unfilled, medians)

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import is_present, nan_to_null
+from ..session import fresh_workspace
 from .quantiles import DEFAULT_ACCURACY, exact_quantiles
+from .ranks import running_sums
+from .storage import materialize
 
 # Functions of this module run inside Python workers; ship them by value so
 # executors need not have the package installed.
@@ -97,46 +100,56 @@ def median_duration_by_time(df: DataFrame, exact: bool = True, accuracy: int = D
     return rows.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("trips"), med.alias(name))
 
 
-def _bootstrap_medians(seed: int, replicates: int, chunk: int = 50):
-    def run(key, pdf):
-        pdf = pdf.sort_values("x")
-        x = pdf["x"].to_numpy(dtype="float64")
-        c = pdf["n"].to_numpy(dtype="int64")
-        n = int(c.sum())
-        cum = np.cumsum(c)
-        lo_rank, hi_rank = (n - 1) // 2, n // 2
-
-        def at(cumulative, rank):
-            return x[np.minimum((cumulative <= rank).sum(axis=-1), len(x) - 1)]
-
-        median = at(cum, lo_rank) + 0.5 * (at(cum, hi_rank) - at(cum, lo_rank))
-        rng = np.random.default_rng([seed, zlib.crc32(repr(tuple(key)).encode())])
-        meds = []
-        for start in range(0, replicates, chunk):
-            k = min(chunk, replicates - start)
-            w = rng.multinomial(n, c / n, size=k).cumsum(axis=1)
-            lo = at(w, lo_rank)
-            meds.append(lo + 0.5 * (at(w, hi_rank) - lo))
-        meds = np.concatenate(meds)
-        ci_low, ci_high = np.percentile(meds, [2.5, 97.5])
-        return pd.DataFrame({"dimension": [key[0]], "value": [int(key[1])], "median_duration": [float(median)],
-                             "ci_low": [min(float(ci_low), float(median))],
-                             "ci_high": [max(float(ci_high), float(median))]})
+def _resampled_ranks(n: int, replicates: int, rng: np.random.Generator) -> np.ndarray:
+    """0-based ranks of the two middle values of each resample of ``n`` sorted values.
+
+    The k-th smallest of n uniform draws follows a beta distribution, and a draw u picks the
+    value of rank floor(n u), so a resample never has to be made.
+    """
+    low, high = (n + 1) // 2, n // 2 + 1
+    upper = rng.beta(high, n - high + 1, replicates)
+    lower = upper if low == high else upper * rng.random(replicates) ** (1 / low)
+    return np.minimum(np.floor(n * np.stack([lower, upper])), n - 1).astype(np.int64)
+
+
+def _pick_ranks(wanted: dict[tuple, np.ndarray]):
+    """Rows (dimension, value, rank, x) for the wanted ranks, from rows that say how many values come before."""
+    def run(batches):
+        for pdf in batches:
+            for key, rows in pdf.groupby(["dimension", "value"]):
+                before, ranks = rows["before_n"].to_numpy(), wanted[key]
+                first, end = np.searchsorted(ranks, before), np.searchsorted(ranks, before + rows["n"].to_numpy())
+                found = np.repeat(np.arange(len(rows)), end - first)
+                place = np.arange(len(found)) - np.repeat(np.cumsum(end - first) - (end - first), end - first)
+                yield pd.DataFrame({"dimension": key[0], "value": key[1], "rank": ranks[first[found] + place], "x": rows["x"].to_numpy()[found]})
     return run
 
 
 def median_duration_ci(df: DataFrame, replicates: int = 1000, seed: int = 42) -> DataFrame:
     """Exact median and a 95% bootstrap interval per time dimension value.
 
-    Durations are first reduced to (group, duration, count) by a shuffle, so a
-    group's task holds its distinct durations, never its rows; each bootstrap
-    replicate then draws ``n`` values with replacement as multinomial counts.
+    The ranks of the resampled medians are drawn from the size of a group alone. Running counts
+    over the sorted durations then give the value at each rank, so what reaches the driver
+    depends on the groups and replicates only.
     """
-    compressed = (_time_dimensions(df, "trip_duration").where(is_present("trip_duration"))
-                  .groupBy("dimension", "value", F.col("trip_duration").alias("x"))
-                  .agg(F.count(F.lit(1)).alias("n")))
-    schema = "dimension string, value int, median_duration double, ci_low double, ci_high double"
-    return compressed.groupBy("dimension", "value").applyInPandas(_bootstrap_medians(seed, replicates), schema)
+    counts = (_time_dimensions(df, "trip_duration").where(is_present("trip_duration"))
+              .groupBy("dimension", "value", F.col("trip_duration").alias("x")).agg(F.count(F.lit(1)).alias("n")))
+    ranked = materialize(running_sums(counts, ["dimension", "value"], "x", ["n"]), fresh_workspace(df.sparkSession, "ranked_durations"))
+    draws, wanted = {}, {}
+    for row in ranked.groupBy("dimension", "value").agg(F.sum("n").alias("n")).collect():
+        key, n = (row["dimension"], row["value"]), row["n"]
+        rng = np.random.default_rng([seed, zlib.crc32(repr(key).encode())])
+        draws[key] = np.hstack([[[(n - 1) // 2], [n // 2]], _resampled_ranks(n, replicates, rng)])
+        wanted[key] = np.unique(draws[key])
+    values = {(r["dimension"], r["value"], r["rank"]): r["x"]
+              for r in ranked.mapInPandas(_pick_ranks(wanted), "dimension string, value int, rank long, x double").collect()}
+    out = []
+    for key, ranks in draws.items():
+        low, high = (np.array([values[(*key, rank)] for rank in side.tolist()]) for side in ranks)
+        medians = low + 0.5 * (high - low)
+        ci_low, ci_high = np.percentile(medians[1:], [2.5, 97.5])
+        out.append((*key, float(medians[0]), float(min(ci_low, medians[0])), float(max(ci_high, medians[0]))))
+    return df.sparkSession.createDataFrame(out, "dimension string, value int, median_duration double, ci_low double, ci_high double")
 
 
 def _stacked_values(df: DataFrame, cols: list[str]) -> DataFrame:

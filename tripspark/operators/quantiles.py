@@ -3,15 +3,11 @@
 Exact quantiles interpolate linearly between order statistics at position
 ``(n - 1) * q``, like ``percentile``/``median``.
 
-Spark's ``percentile`` keeps a map of distinct value -> count per group and
-merges the partial maps in one task, so its memory grows with the number of
-distinct values. ``exact_quantiles`` therefore first estimates each column's
-distinct count: a column with few distinct values (whole seconds, counts,
-flags) is answered by ``percentile`` in one pass; for a high-cardinality column
-each wanted order statistic is located by selection: ``percentile_approx``
-narrows a value band around the wanted rank, exact counts below and inside the
-band confirm it, and once the band is small the statistic is read with a
-bounded top-k. Memory stays bounded whatever the table size.
+``exact_quantiles`` finds the order statistics of all columns together. A double maps to a
+64-bit key that sorts like the number. Five passes over the keys each settle their next 13 bits:
+tasks count the values that share the bits found so far by the bits that follow, and the sums
+tell where each wanted rank lies. The work and memory do not depend on how many values are
+distinct or how often one repeats.
 
 The approximate variants (``percentile_approx``, rank error ``1 / accuracy``)
 are the cheaper opt-in for very large tables.
@@ -20,17 +16,20 @@ are the cheaper opt-in for very large tables.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import nan_to_null
+from ..session import fresh_workspace
+from .matrices import PART_SCHEMA, matrix_parts, sum_matrices
+from .storage import materialize
 
 DEFAULT_ACCURACY = 10_000
-# Columns with at most this many distinct values use one-pass ``percentile``.
-DISTINCT_LIMIT = 200_000
-# A value band this small is finished with a top-k selection.
-BAND_LIMIT = 200_000
+KEY_BITS, DIGIT_BITS = 64, 13
 
 
 def quantile_expr(c: Column | str, qs, exact: bool = True, accuracy: int = DEFAULT_ACCURACY) -> Column:
@@ -47,82 +46,70 @@ def median_expr(c: Column | str, exact: bool = True, accuracy: int = DEFAULT_ACC
     return F.median(v) if exact else F.percentile_approx(v, 0.5, accuracy).cast("double")
 
 
-def _select_order_statistics(values: DataFrame, targets: dict[str, set[int]], counts: dict[str, int],
-                             accuracy: int) -> dict[tuple[str, int], float]:
-    """The exact ``rank``-th smallest value (0-based) of each column for each wanted rank."""
-    eps = 1.0 / accuracy
-    state = {(c, t): [None, None, 0, counts[c], 3.0] for c, ts in targets.items() for t in ts}
-    for _ in range(12):
-        open_ = [k for k, st in state.items() if st[3] > BAND_LIMIT]
-        if not open_:
-            break
-        aggs = []
-        for i, (c, t) in enumerate(open_):
-            lo, hi, below, m, margin = state[(c, t)]
-            x = F.col(c)
-            inside = F.lit(True) if lo is None else x.between(F.lit(lo), F.lit(hi))
-            p = (t - below + 0.5) / m
-            probs = [max(0.0, p - margin * eps), min(1.0, p + margin * eps)]
-            aggs.append(F.percentile_approx(F.when(inside, x), probs, accuracy).alias(f"b{i}"))
-        bands = values.agg(*aggs).first()
-        checks = []
-        proposals = {}
-        for i, (c, t) in enumerate(open_):
-            new_lo, new_hi = bands[f"b{i}"]
-            proposals[(c, t)] = (new_lo, new_hi)
-            x = F.col(c)
-            checks += [F.count_if(x < F.lit(new_lo)).alias(f"l{i}"),
-                       F.count_if(x.between(F.lit(new_lo), F.lit(new_hi))).alias(f"m{i}")]
-        got = values.agg(*checks).first()
-        for i, key in enumerate(open_):
-            below, m = got[f"l{i}"], got[f"m{i}"]
-            if below <= key[1] < below + m:
-                state[key] = [*proposals[key], below, m, 3.0]
-            else:
-                state[key][4] *= 4  # the sketch missed the rank: widen the band and retry
-    out = {}
-    for (c, t), (lo, hi, below, m, _) in state.items():
-        x = F.col(c)
-        band = values.where(x.isNotNull() if lo is None else x.between(F.lit(lo), F.lit(hi))).select(x.alias("x"))
-        out[(c, t)] = band.orderBy("x").limit(t - below + 1).agg(F.max("x")).first()[0]
-    return out
-
-
-def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> dict[str, list[float | None]]:
+def sort_keys(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit keys in the order of the numbers; 0.0 and -0.0 are one number."""
+    bits = (values + 0.0).view(np.uint64)
+    return np.where(bits >> np.uint64(63), ~bits, bits | np.uint64(1 << 63))
+
+
+def key_values(keys: np.ndarray) -> np.ndarray:
+    """The numbers behind ``sort_keys``."""
+    keys = np.asarray(keys, np.uint64)
+    return np.where(keys >> np.uint64(63), keys ^ np.uint64(1 << 63), ~keys).view(np.float64)
+
+
+def _count_digits(prefixes: list[np.ndarray], before: int, after: int):
+    """Per task: how many keys of each column begin with each prefix, by their next digit.
+
+    ``before`` and ``after`` are the bits to the right of the prefix and of the digit.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((sum(map(len, prefixes)), 1 << DIGIT_BITS))
+        for batch in batches:
+            row = 0
+            for column, known in zip(batch.columns, prefixes):
+                keys = sort_keys(column.drop_null().to_numpy())
+                starts = keys >> np.uint64(before) if before < KEY_BITS else np.zeros_like(keys)
+                digits = ((keys >> np.uint64(after)) & np.uint64((1 << (before - after)) - 1)).astype(np.int64)
+                for prefix in known:
+                    counts[row] += np.bincount(digits[starts == prefix], minlength=1 << DIGIT_BITS)
+                    row += 1
+        yield from matrix_parts(counts)
+    return run
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float]) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles ``qs`` of the present values of each column.
 
-    Only a few numbers per column reach the driver.
+    The columns are written once and read five times. Only counts per digit reach the driver.
     """
     if not cols:
         return {}
-    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
-    first = values.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(cols)],
-                       *[F.approx_count_distinct(c).alias(f"d_{i}") for i, c in enumerate(cols)]).first()
-    counts = {c: first[f"n_{i}"] for i, c in enumerate(cols)}
-    few = [c for i, c in enumerate(cols) if first[f"d_{i}"] <= DISTINCT_LIMIT or counts[c] <= BAND_LIMIT]
-    many = [c for c in cols if c not in few]
-    out: dict[str, list[float | None]] = {}
-    if few:
-        row = values.agg(*[F.percentile(F.col(c), F.array(*[F.lit(float(q)) for q in qs])).alias(c)
-                           for c in few]).first()
-        out.update({c: (list(row[c]) if row[c] is not None else [None] * len(qs)) for c in few})
-    if many:
-        targets = {c: set() for c in many}
-        for c in many:
-            for q in qs:
-                pos = (counts[c] - 1) * q
-                targets[c] |= {math.floor(pos), min(math.floor(pos) + 1, counts[c] - 1)}
-        stats = _select_order_statistics(values, targets, counts, accuracy)
-        for c in many:
-            res = []
-            for q in qs:
-                pos = (counts[c] - 1) * q
-                k = math.floor(pos)
-                lo, hi = stats[(c, k)], stats[(c, min(k + 1, counts[c] - 1))]
-                res.append(lo if pos == k else (k + 1 - pos) * lo + (pos - k) * hi)
-            out[c] = res
-    return out
+    values = materialize(df.select(*[nan_to_null(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(cols)]),
+                         fresh_workspace(df.sparkSession, "quantiles"))
+    sizes = values.agg(*[F.count(c).alias(c) for c in values.columns]).first()
+    # Per column, each wanted rank with the bits of its key found so far and its rank among the keys that share them.
+    found = [{rank: (0, rank) for q in qs if n for rank in (math.floor((n - 1) * q), math.ceil((n - 1) * q))} for n in sizes]
+    before = KEY_BITS
+    while before:
+        after = max(before - DIGIT_BITS, 0)
+        prefixes = [np.unique(np.array([prefix for prefix, _ in ranks.values()], np.uint64)) for ranks in found]
+        counts = sum_matrices(values.mapInArrow(_count_digits(prefixes, before, after), PART_SCHEMA), (sum(map(len, prefixes)), 1 << DIGIT_BITS))
+        row = 0
+        for known, ranks in zip(prefixes, found):
+            upto = dict(zip(known.tolist(), np.cumsum(counts[row:row + len(known)], axis=1)))
+            row += len(known)
+            for rank, (prefix, place) in ranks.items():
+                digit = int(np.searchsorted(upto[prefix], place, "right"))
+                ranks[rank] = (prefix << (before - after)) | digit, place - (int(upto[prefix][digit - 1]) if digit else 0)
+        before = after
+
+    def at(ranks: dict[int, tuple[int, int]], position: float) -> float:
+        low, high = (float(key_values(np.array([ranks[r][0]], np.uint64))[0]) for r in (math.floor(position), math.ceil(position)))
+        share = position - math.floor(position)
+        return low if low == high or not share else (1 - share) * low + share * high
+
+    return {c: [at(ranks, (n - 1) * q) if n else None for q in qs] for c, ranks, n in zip(cols, found, sizes)}
 
 
 def column_medians(df: DataFrame, cols: list[str], exact: bool = True,
@@ -134,7 +121,7 @@ def column_medians(df: DataFrame, cols: list[str], exact: bool = True,
     if not cols:
         return {}
     if exact:
-        found = exact_quantiles(df, cols, [0.5], accuracy)
+        found = exact_quantiles(df, cols, [0.5])
         return {c: (None if found[c][0] is None else float(found[c][0])) for c in cols}
     row = df.agg(*[median_expr(F.col(c).cast("double"), exact, accuracy).alias(c) for c in cols]).first()
     return {c: (None if row[c] is None else float(row[c])) for c in cols}

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ..catalog import read_table, table_path
 from ..operators import features as feat
 from ..operators import profile, quality
-from ..operators.cleaning import fit_cleaning
-from ..operators.storage import broadcast_if_small
+from ..operators.cleaning import clean_train
+from ..operators.storage import broadcast_if_small, materialize
 from ..operators.zones import fit_high_traffic_zones
 from ..schemas import CLEANED_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, SIDE_TABLE_PAYLOADS
 from ..session import fresh_workspace, workspace
@@ -69,7 +69,7 @@ def eda_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     for split, df in raw.items():
         reports[f"missing_values_{split}"] = quality.missing_value_report(df)
         reports[f"column_overview_{split}"] = profile.column_overview(df)
-    processed = {split: feat.engineer_features(df) for split, df in raw.items()}
+    processed = {split: materialize(feat.engineer_features(df), f"{out}/processed/{split}") for split, df in raw.items()}
     train = processed["train"]
     reports.update({
         "describe_columns": profile.describe_columns(train, PROCESSED_NUMERIC_COLUMNS),
@@ -80,10 +80,7 @@ def eda_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
         "box_stats": profile.box_stats(feat.location_features(train)),
     })
     _write_reports(reports, f"{out}/reports")
-    for split, df in processed.items():
-        df.write.mode("overwrite").parquet(f"{out}/processed/{split}")
-    parts = [_with_split(spark.read.parquet(f"{out}/processed/{split}"), split, PROCESSED_COLUMNS)
-             for split, _ in SPLITS]
+    parts = [_with_split(processed[split], split, PROCESSED_COLUMNS) for split, _ in SPLITS]
     return parts[0].unionByName(parts[1])
 
 
@@ -94,9 +91,9 @@ def clean_splits(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     zones = broadcast_if_small(load_zone_set(spark, f"{out}/zones"))
     sides = side_tables(spark, tables_dir)
     processed = {split: feat.engineer_features(df) for split, df in raw.items()}
-    cleaning = fit_cleaning(processed["train"], zones, sides)
-    for split, df in processed.items():
-        cleaning.transform(df, sides).write.mode("overwrite").parquet(f"{out}/cleaned/{split}")
+    cleaning, train = clean_train(processed["train"], zones, sides, out)
+    train.write.mode("overwrite").parquet(f"{out}/cleaned/train")
+    cleaning.transform(processed["test"], sides).write.mode("overwrite").parquet(f"{out}/cleaned/test")
     cleaned = [spark.read.parquet(f"{out}/cleaned/{split}") for split, _ in SPLITS]
     payloads = [c for c in SIDE_TABLE_PAYLOADS if c in cleaned[0].columns]
     cols = CLEANED_COLUMNS + payloads

@@ -21,7 +21,7 @@ from ..models.registry import TrainedModel, load_model, save_model
 from ..models.runs import append_run, latest_runs, run_rows
 from ..models.scoring import log_rows, score_request_table
 from ..operators import features as feat
-from ..operators.cleaning import CleaningModel, derive_features, fit_cleaning, numeric_columns, prepare_for_fill
+from ..operators.cleaning import CleaningModel, clean_train, derive_features, fit_fill_medians, numeric_columns, prepare_for_fill
 from ..operators.fingerprint import fingerprint
 from ..operators.monitoring import regression_metrics
 from ..operators.quantiles import column_medians, median_expr
@@ -65,8 +65,8 @@ def fit_cleaned_train(spark: SparkSession, tables_dir: str, with_sides: bool = T
     zones = broadcast_if_small(load_zone_set(spark, f"{run_dir}/zones"))
     sides = side_tables(spark, tables_dir, with_sides)
     processed = feat.engineer_features(trips)
-    cleaning = fit_cleaning(processed, zones, sides)
-    cleaned = materialize(cleaning.transform(processed, sides), f"{run_dir}/cleaned_train")
+    cleaning, cleaned = clean_train(processed, zones, sides, run_dir)
+    cleaned = materialize(cleaned, f"{run_dir}/cleaned_train")
     return CleanedTrain(cleaning, cleaned, run_dir)
 
 
@@ -148,33 +148,29 @@ def train_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _split(_cleaned_no_sides(spark, tables_dir)).select("id", "split")
 
 
-def _fill_medians(spark: SparkSession, tables_dir: str, exact: bool) -> DataFrame:
+def _unfilled_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned training columns without side tables, just before their gaps are filled."""
     trips = read_table(spark, tables_dir, "trip_records")
     run_dir = fresh_workspace(spark, "runs")
     save_zone_set(fit_high_traffic_zones(trips), f"{run_dir}/zones")
     zones = broadcast_if_small(load_zone_set(spark, f"{run_dir}/zones"))
-    prepared = prepare_for_fill(derive_features(feat.engineer_features(trips), zones))
-    cols = numeric_columns(prepared)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        aggs += [F.count(F.when(~F.isnan(v), v)).alias(f"n{i}"), median_expr(v, exact).alias(f"m{i}")]
-    row = prepared.agg(*aggs)
-    if exact:
-        structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("median")) for i, c in enumerate(cols)]
-    else:
-        structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"),
-                            F.col(f"m{i}").alias("approx_median")) for i, c in enumerate(cols)]
-    return row.select(F.inline(F.array(*structs)))
+    return prepare_for_fill(derive_features(feat.engineer_features(trips), zones))
 
 
 def numeric_fill_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact training medians of the numeric cleaned columns (before filling)."""
-    return _fill_medians(spark, tables_dir, exact=True)
+    return spark.createDataFrame(list(fit_fill_medians(_unfilled_train(spark, tables_dir)).items()), "column_name string, median double")
 
 
 def approx_numeric_fill_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fill_medians(spark, tables_dir, exact=False)
+    prepared = _unfilled_train(spark, tables_dir)
+    cols = numeric_columns(prepared)
+    values = [F.col(c).cast("double") for c in cols]
+    row = prepared.agg(*[F.count(F.when(~F.isnan(v), v)).alias(f"n{i}") for i, v in enumerate(values)],
+                       *[median_expr(v, exact=False).alias(f"m{i}") for i, v in enumerate(values)])
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"), F.col(f"m{i}").alias("approx_median"))
+        for i, c in enumerate(cols)])))
 
 
 def categorical_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
