@@ -88,3 +88,12 @@ LIVE_REQUEST_SCHEMA = T.StructType([
     T.StructField("store_and_fwd_flag", T.StringType()),
     T.StructField("algorithm", T.StringType()),
 ])
+
+COMPLETED_TRIP_SCHEMA = T.StructType([
+    T.StructField("completion_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("reported_at", T.TimestampType()),
+    T.StructField("pickup_datetime", T.TimestampNTZType()),
+    T.StructField("dropoff_datetime", T.TimestampNTZType()),
+    T.StructField("trip_duration", T.DoubleType()),
+])
