@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tripspark.models import boosting
 from tripspark.models import preprocess as prep
 from tripspark.models.boosting import BoostingParams, fit_boosting
 from tripspark.models.linear import PREDICTION, LinearModel, feature_vectors, fit_linear
@@ -88,6 +89,22 @@ def test_huber_boosting_beats_the_median_and_improves(spark):
     assert len(scored) == hold.count()
 
 
+def test_trees_do_not_depend_on_blocks(spark, monkeypatch):
+    """One category of many has most of the effect and is spread thinly over all blocks."""
+    rng = np.random.default_rng(11)
+    rows = [(float(x), f"r{c}", f"z{c % 7}", float(100 + 3 * x + 400 * (c == 77) + 90 * (c % 7 == 3))) for x, c in
+            zip(rng.uniform(0, 10, 4000), rng.integers(0, 300, 4000))]
+    df = spark.createDataFrame(rows, "x double, route string, zone string, y double")
+    fitted = []
+    for size in (10_000, 450):
+        monkeypatch.setattr(boosting, "BLOCK_ROWS", size)
+        fitted.append(boosting.fit_boosting(df.repartition(3), None, ["x"], ["route", "zone"], "y", BoostingParams(n_estimators=3, max_depth=3))[0])
+    splits = [[[(node, n["feature"], n.get("category"), n.get("threshold")) for node, n in sorted(tree.items()) if "value" not in n] for tree in model.trees]
+              for model in fitted]
+    assert splits[0] == splits[1]
+    assert {("route", "r77"), ("zone", "z3")} <= {(feature, category) for _, feature, category, _ in splits[0][0]}
+
+
 @pytest.fixture(scope="module")
 def small_models(spark, sf_small):
     registry = os.path.join(spark.sparkContext.getCheckpointDir() or "/tmp", "test-registry")
