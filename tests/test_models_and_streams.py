@@ -129,6 +129,37 @@ def test_saved_model_scores_identically(spark, sf_small, small_models, scratch):
         load_model(spark, f"{scratch}/nowhere", "linear_regression")
 
 
+def test_scoring_fails_without_a_model(spark, sf_small, scratch):
+    trips = spark.read.parquet(f"{sf_small}/test_trips.parquet")
+    with pytest.raises(FileNotFoundError):
+        modeling.score_trips(trips, f"{scratch}/empty", "linear_regression", (), f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_retraining_promotes_only_better_models(spark, sf_small, small_models, scratch, monkeypatch):
+    registry = shutil.copytree(small_models.removeprefix("file:"), f"{scratch}/registry")
+    monkeypatch.setattr(modeling, "ensure_model", lambda spark, tables, name, registry: load_model(spark, registry, name))
+    before = {name: load_model(spark, registry, name).info["train_rows"] for name in modeling.MODEL_NAMES}
+    rows = modeling.retrain_and_promote(spark, sf_small, registry, BoostingParams(n_estimators=6, eval_every=3)).collect()
+    assert {r.model for r in rows} == set(before) and len({(r.train_rows, r.holdout_rows) for r in rows}) == 1
+    for r in rows:
+        assert r.promoted == (r.retrained_mae < r.current_mae)
+        assert load_model(spark, registry, r.model).info["train_rows"] == (r.train_rows if r.promoted else before[r.model])
+
+
+def test_logged_requests_are_not_logged_again(spark, sf_small, small_models, scratch, monkeypatch):
+    monkeypatch.setattr(modeling, "registry_for", lambda spark, tables: scratch)
+    monkeypatch.setattr(modeling, "ensure_model", lambda spark, tables, name: load_model(spark, small_models, name))
+    first = modeling.log_live_requests(spark, sf_small, f"{scratch}/run").collect()
+    size = spark.read.parquet(f"{scratch}/prediction_log").count()
+    assert sorted(modeling.log_live_requests(spark, sf_small).collect()) == sorted(first)
+    assert spark.read.parquet(f"{scratch}/prediction_log").count() == size
+    requests = spark.read.parquet(f"{sf_small}/live_requests.parquet")
+    rejected = spark.read.parquet(f"{scratch}/run/rejected")
+    assert rejected.where("size(reasons) = 0").isEmpty() and not rejected.isEmpty()
+    assert len(first) + rejected.select("request_id").distinct().count() == requests.select("request_id").distinct().count()
+
+
 def test_empty_training_set_is_rejected(spark):
     df = spark.createDataFrame([("a", None)], "id string, trip_duration double")
     with pytest.raises(ValueError):

@@ -1,6 +1,7 @@
 """Laws of queries whose exact output is open: error bounds, invariants and round trips."""
 
 import math
+import os
 
 import duckdb
 import pytest
@@ -14,7 +15,7 @@ def _rows(df):
     def norm(v):
         return "NaN" if isinstance(v, float) and math.isnan(v) else v
     return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
-from tripspark.plans import jobs, modeling, profiling, requests, zones
+from tripspark.plans import deliveries, jobs, modeling, profiling, requests, zones
 
 
 def test_approx_median_lies_between_neighbouring_quantiles(spark, sf_mid):
@@ -100,7 +101,7 @@ def test_landing_rerun_gives_the_same_rows(spark, sf_small):
 
 
 def test_archive_scan_lands_only_valid_lines(spark, sf_small):
-    rows = jobs.scan_trip_archives(spark, sf_small)
+    rows = deliveries.scan_trip_archives(spark, sf_small)
     assert rows.columns[0] == "path" and rows.count() > 0
     assert rows.where(F.col("id").isNull() & F.col("vendor_id").isNull()).count() < rows.count()
 
@@ -110,3 +111,12 @@ def test_holdout_split_of_the_training_rows(spark, sf_mid):
     counts = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
     assert 0.18 <= counts["holdout"] / sum(counts.values()) <= 0.22
     assert split.groupBy("id").agg(F.countDistinct("split").alias("k")).where("k > 1").count() == 0
+
+
+def test_strict_validation_writes_nothing(spark, sf_small, scratch):
+    with pytest.raises(ValueError):
+        requests.validate_requests(spark, sf_small, f"{scratch}/strict", strict=True)
+    assert not os.path.exists(f"{scratch}/strict")
+    checked = requests.validate_requests(spark, sf_small, f"{scratch}/out")
+    parts = {name: spark.read.parquet(f"{scratch}/out/{name}").count() for name in ("valid", "rejected")}
+    assert parts == {"valid": checked.where("is_valid").count(), "rejected": checked.where("NOT is_valid").count()}

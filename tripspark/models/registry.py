@@ -1,6 +1,6 @@
 """Trained models: scoring, and saving to / loading from a model folder by name.
 
-A saved model is a folder holding ``manifest.json`` (cleaning medians,
+A saved model is a version in a folder of its name, holding ``manifest.json`` (cleaning medians,
 preprocessing, boosted trees, parameters, metrics, data fingerprint), the
 high-traffic zone set and, for the linear model, its coefficients and the table of category effects. Scoring
 repeats the training-time feature steps with the saved zones and medians.
@@ -9,6 +9,7 @@ repeats the training-time feature steps with the saved zones and medians.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from ..operators.cleaning import CleaningModel
 from ..operators.storage import broadcast_if_small
 from ..schemas import MODEL_NAMES
 from ..sources.fs import path_exists, read_text, write_text
+from ..sources.versioned import latest_version, publish_version, version_folders
 from ..sources.zone_store import load_zone_set, save_zone_set
 from .boosting import BoostedTrees
 from .linear import PREDICTION, LinearModel
@@ -62,9 +64,16 @@ def model_path(registry: str, name: str) -> str:
 
 
 def save_model(model: TrainedModel, registry: str) -> str:
-    """Save under ``registry/<name>``, overwriting an earlier model of that name."""
+    """Save as the newest version under ``registry/<name>``.
+
+    The version is written whole before it takes over the name in one step, so a run that breaks
+    leaves the model in use as it is. Returns the folder of the version.
+    """
     spark = _spark_of(model)
-    path = model_path(registry, model.name)
+    versions = model_path(registry, model.name)
+    before = latest_version(spark, versions)
+    folder = f"models/{before + 1}-{uuid.uuid4().hex[:12]}"
+    path = f"{versions}/{folder}"
     zones = model.cleaning.zones
     if zones is None:
         zones = spark.createDataFrame([], "zone string")
@@ -76,16 +85,19 @@ def save_model(model: TrainedModel, registry: str) -> str:
                 "boosted": model.boosted.to_dict() if model.boosted is not None else None,
                 "info": model.info}
     write_text(spark, f"{path}/manifest.json", json.dumps(manifest))
+    publish_version(spark, versions, [folder], before)
     return path
 
 
 def load_model(spark: SparkSession, registry: str, name: str) -> TrainedModel:
-    """Load a saved model; an unknown name is a ``KeyError``, a missing model ``FileNotFoundError``."""
+    """Load the newest version; an unknown name is a ``KeyError``, a missing model ``FileNotFoundError``."""
     if name not in MODEL_NAMES:
         raise KeyError(f"unknown model name {name!r}; expected one of {MODEL_NAMES}")
-    path = model_path(registry, name)
-    if not path_exists(spark, f"{path}/manifest.json"):
-        raise FileNotFoundError(f"no saved model {name!r} at {path}")
+    versions = model_path(registry, name)
+    newest = latest_version(spark, versions)
+    if not newest:
+        raise FileNotFoundError(f"no saved model {name!r} at {versions}")
+    path = f"{versions}/{version_folders(spark, versions, newest)[0]}"
     manifest = json.loads(read_text(spark, f"{path}/manifest.json"))
     zones = broadcast_if_small(load_zone_set(spark, f"{path}/zones"))
     linear = LinearModel.load(spark, f"{path}/linear") if path_exists(spark, f"{path}/linear") else None

@@ -30,3 +30,18 @@ def running_sums(df: DataFrame, group: list[str], order: str, sums: list[str]) -
     inside = ranged.select("*", *[earlier(place, order, c).alias(f"_inside_{c}") for c in sums])
     return inside.join(broadcast_if_small(starts), place).select(
         *df.columns, *[(F.col(f"_start_{c}") + F.col(f"_inside_{c}")).alias(f"before_{c}") for c in sums])
+
+
+def exact_medians(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Rows and exact median of ``value`` per group, as ``n`` and ``median``; no task holds a group."""
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("n"))
+    ranked = materialize(running_sums(counts, group, value, ["n"]), fresh_workspace(df.sparkSession, "ranked_values"))
+    totals = ranked.groupBy(*group).agg(F.sum("n").alias("total"))
+    before, after = F.col("before_n"), F.col("before_n") + F.col("n")
+
+    def at(rank: str):
+        return F.max(F.when((before <= F.expr(rank)) & (F.expr(rank) < after), F.col(value)))
+
+    middle = ranked.join(broadcast_if_small(totals), group).groupBy(*group).agg(
+        F.sum("n").alias("n"), at("(total - 1) div 2").alias("_low"), at("total div 2").alias("_high"))
+    return middle.select(*group, "n", (F.col("_low") + (F.col("_high") - F.col("_low")) / 2).alias("median"))

@@ -16,12 +16,10 @@ from ..catalog import read_table, table_path
 from ..operators import features as feat
 from ..operators import profile, quality
 from ..operators.cleaning import clean_train
-from ..operators.merge import merge_new_ids
 from ..operators.storage import broadcast_if_small, materialize
 from ..operators.zones import fit_high_traffic_zones
 from ..schemas import CLEANED_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, SIDE_TABLE_PAYLOADS
 from ..session import fresh_workspace, workspace
-from ..sources import archives, versioned
 from ..sources.csv_export import read_csv, write_csv
 from ..sources.landing import land_table
 from ..sources.zone_store import load_zone_set, save_zone_set
@@ -138,37 +136,6 @@ def export_trips_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return both.select("split", "id", "trip_duration", "pickup_zone", "route_zone", "haversine_distance")
 
 
-def _unpack_deliveries(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Unpack the archives once; list the rejected ones and quarantine malformed lines below ``out``."""
-    unpacked = materialize(archives.unpack_archives(read_table(spark, tables_dir, "trip_archives")), f"{out}/unpacked")
-    archives.rejected_archives(unpacked).write.mode("overwrite").parquet(f"{out}/rejected_archives")
-    archives.quarantined_lines(unpacked).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return unpacked
-
-
-def scan_trip_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unpack zipped CSV deliveries: land typed rows, quarantine bad lines, list rejected archives."""
-    out = out_dir or fresh_workspace(spark, "archives")
-    return materialize(archives.typed_rows(_unpack_deliveries(spark, tables_dir, out)), f"{out}/landed")
-
-
-def merge_trip_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the delivered trip archives into a table that starts from the stored training trips.
-
-    The table and its versions lie in ``trips`` below ``out_dir``. Where it exists already, only
-    trips with new ids are added.
-    """
-    out = out_dir or fresh_workspace(spark, "merged_trips")
-    table = f"{out}/trips"
-    if not versioned.latest_version(spark, table):
-        versioned.add_rows(read_table(spark, tables_dir, "trip_records").select(*RAW_TRIP_COLUMNS).dropDuplicates(["id"]), table, 0)
-    unpacked = _unpack_deliveries(spark, tables_dir, f"{out}/deliveries/{versioned.latest_version(spark, table)}")
-    times = read_table(spark, tables_dir, "trip_archives").select("path", "modificationTime")
-    delivered = archives.typed_rows(unpacked, ("path", "line_number")).join(times, "path")
-    merge_new_ids(delivered, table, "id", ["modificationTime", "path", "line_number"])
-    return versioned.read_version(spark, table).select(*RAW_TRIP_COLUMNS)
-
-
 # --- Reference statements (DuckDB) -------------------------------------------------
 
 _RAW_TEST_AS_TRAIN = """id, vendor_id, pickup_datetime, CAST(NULL AS TIMESTAMP) AS dropoff_datetime, passenger_count,

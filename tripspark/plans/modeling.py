@@ -22,21 +22,25 @@ from ..models.runs import append_run, latest_runs, run_rows
 from ..models.scoring import log_rows, score_request_table
 from ..operators import features as feat
 from ..operators.cleaning import CleaningModel, clean_train, derive_features, fit_fill_medians, numeric_columns, prepare_for_fill
+from ..operators.drift import feature_distances
 from ..operators.fingerprint import fingerprint
 from ..operators.monitoring import regression_metrics
 from ..operators.quantiles import column_medians, median_expr
 from ..operators.requests import requests_as_trips, split_requests
 from ..operators.storage import broadcast_if_small, materialize
 from ..operators.zones import fit_high_traffic_zones
-from ..schemas import DEFAULT_MODEL, REQUEST_FIELDS, TARGET
+from ..schemas import CLEANED_COLUMNS, DEFAULT_MODEL, MODEL_NAMES, NON_FEATURE_COLUMNS, REQUEST_FIELDS, TARGET
 from ..session import fresh_workspace, workspace
 from ..sources import prediction_log as plog
+from ..sources.fs import path_exists
 from ..sources.zone_store import load_zone_set, save_zone_set
+from .deliveries import merge_trip_deliveries
 
 SIDE_TABLES = ("weather_obs", "zone_traffic")
 HOLDOUT_SHARE = 0.2
 SEED = 42
 REPLAY_LABEL = "replay"
+TOP_FEATURES = 10
 
 
 @dataclass
@@ -57,10 +61,10 @@ def side_tables(spark: SparkSession, tables_dir: str, with_sides: bool = True) -
     return [t for t in (read_optional(spark, table_path(tables_dir, n)) for n in SIDE_TABLES) if t is not None]
 
 
-def fit_cleaned_train(spark: SparkSession, tables_dir: str, with_sides: bool = True) -> CleanedTrain:
-    """Fit zones and medians on the training trips and write the cleaned training table."""
+def fit_cleaned_train(spark: SparkSession, tables_dir: str, with_sides: bool = True, trips: DataFrame | None = None) -> CleanedTrain:
+    """Fit zones and medians on the training trips (by default the stored ones) and write the cleaned training table."""
     run_dir = fresh_workspace(spark, "runs")
-    trips = read_table(spark, tables_dir, "trip_records")
+    trips = read_table(spark, tables_dir, "trip_records") if trips is None else trips
     save_zone_set(fit_high_traffic_zones(trips), f"{run_dir}/zones")
     zones = broadcast_if_small(load_zone_set(spark, f"{run_dir}/zones"))
     sides = side_tables(spark, tables_dir, with_sides)
@@ -76,10 +80,12 @@ def _split(cleaned: DataFrame) -> DataFrame:
 
 
 def train(spark: SparkSession, tables_dir: str, algorithm: str, registry: str | None = None,
-          params: BoostingParams | None = None, with_sides: bool = True) -> tuple[TrainedModel, list[dict], dict]:
+          params: BoostingParams | None = None, with_sides: bool = True,
+          trips: DataFrame | None = None) -> tuple[TrainedModel, list[dict], dict]:
     """Train, evaluate on the holdout, save and record one model; return it, its steps and final metrics."""
     registry = registry or registry_for(spark, tables_dir)
-    ct = fit_cleaned_train(spark, tables_dir, with_sides)
+    trips = read_table(spark, tables_dir, "trip_records") if trips is None else trips
+    ct = fit_cleaned_train(spark, tables_dir, with_sides, trips)
     split = materialize(_split(ct.cleaned), f"{ct.run_dir}/split")
     train_side, holdout = split.where("split = 'train'"), split.where("split = 'holdout'")
     numeric, categorical = prep.feature_columns(ct.cleaned)
@@ -101,11 +107,12 @@ def train(spark: SparkSession, tables_dir: str, algorithm: str, registry: str |
     counts = split.groupBy("split").count().collect()
     rows = {r["split"]: r["count"] for r in counts}
     cleaned_fp = fingerprint(ct.cleaned.drop("split") if "split" in ct.cleaned.columns else ct.cleaned).first()
-    raw_fp = fingerprint(read_table(spark, tables_dir, "trip_records")).first()["fingerprint"]
+    raw_fp = fingerprint(trips).first()["fingerprint"]
     model.info = {"algorithm": algorithm, "params": run_params, "steps": steps, "final": final,
                   "train_rows": rows.get("train", 0), "holdout_rows": rows.get("holdout", 0),
                   "data_fingerprint": cleaned_fp["fingerprint"], "raw_fingerprint": raw_fp,
-                  "with_side_tables": with_sides}
+                  "with_side_tables": with_sides,
+                  "importances": model.boosted.importances()[:TOP_FEATURES] if boosting else []}
     save_model(model, registry)
     append_run(run_rows(spark, algorithm, run_params, steps, final, cleaned_fp["fingerprint"]),
                f"{registry}/run_metrics")
@@ -221,9 +228,51 @@ def train_boosting_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "step int, mae double, rmse double, r2 double")
 
 
+def retrain_and_promote(spark: SparkSession, tables_dir: str, registry: str | None = None,
+                        params: BoostingParams | None = None) -> DataFrame:
+    """Retrain both models on the merged trips and let each take over its name if it is more accurate.
+
+    Both versions predict the holdout trips of the merged table. A trip's side follows from its
+    id, so neither version has been trained on one of them.
+    """
+    registry = registry or registry_for(spark, tables_dir)
+    merged = materialize(merge_trip_deliveries(spark, tables_dir), fresh_workspace(spark, "retraining", "trips"))
+    holdout = prep.holdout_split(prep.features_and_target(merged), HOLDOUT_SHARE, SEED).where("split = 'holdout'").drop("split")
+    sides = side_tables(spark, tables_dir)
+    rows = []
+    for name in MODEL_NAMES:
+        current = ensure_model(spark, tables_dir, name, registry)
+        retrained, _, _ = train(spark, tables_dir, name, fresh_workspace(spark, "retraining", "models"), params, trips=merged)
+        errors = [regression_metrics(model.predict(holdout, sides), "prediction", TARGET).first()["mae"] for model in (current, retrained)]
+        if promoted := errors[1] < errors[0]:
+            save_model(retrained, registry)
+        rows.append((name, retrained.info["train_rows"], retrained.info["holdout_rows"], *errors, promoted))
+    return spark.createDataFrame(rows, "model string, train_rows bigint, holdout_rows bigint, current_mae double, "
+                                       "retrained_mae double, promoted boolean")
+
+
+def holdout_error_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean absolute error of both saved models per pickup zone, on the rows none was trained on."""
+    cleaned = fit_cleaned_train(spark, tables_dir).cleaned
+    holdout = _split(cleaned).where("split = 'holdout'")
+    parts = [ensure_model(spark, tables_dir, name).predict_cleaned(holdout).select(
+        F.lit(name).alias("model_used"), "pickup_zone", F.abs(F.col("prediction") - F.col(TARGET)).alias("error")) for name in MODEL_NAMES]
+    return parts[0].union(parts[1]).groupBy("model_used", "pickup_zone").agg(F.count(F.lit(1)).alias("trips"), F.avg("error").alias("mae"))
+
+
+def live_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance between the training trips and the live requests for each model feature."""
+    ct = fit_cleaned_train(spark, tables_dir, with_sides=False)
+    valid, _ = split_requests(read_table(spark, tables_dir, "live_requests"))
+    live = materialize(ct.cleaning.transform(requests_as_trips(valid.dropDuplicates(["request_id"]))), f"{ct.run_dir}/cleaned_requests")
+    features = [c for c in CLEANED_COLUMNS if c not in NON_FEATURE_COLUMNS]
+    return feature_distances(ct.cleaned, live, features).select(
+        "feature", F.col("left_rows").alias("train_rows"), F.col("right_rows").alias("live_rows"), "distance")
+
+
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ensure_model(spark, tables_dir, "gradient_boosting")
-    top = model.boosted.importances()[:10]
+    top = model.boosted.importances()[:TOP_FEATURES]
     return spark.createDataFrame([(i + 1, name, float(v)) for i, (name, v) in enumerate(top)],
                                  "rank int, feature string, importance double")
 
@@ -237,13 +286,18 @@ def training_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Scoring jobs -----------------------------------------------------------------
 
+def score_trips(trips: DataFrame, registry: str, model_name: str, sides: list[DataFrame] | tuple, folder: str) -> DataFrame:
+    """Score every trip with a saved model and write the scored rows; a missing model is an error."""
+    model = load_model(trips.sparkSession, registry, model_name)
+    scored = model.predict(trips, sides, "predicted_trip_duration_seconds")
+    return materialize(scored.select("id", F.lit(model_name).alias("model_used"), "predicted_trip_duration_seconds"), folder)
+
+
 def score_test_trips(spark: SparkSession, tables_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
-    """Score every test trip with the saved model and write the scored rows."""
-    model = ensure_model(spark, tables_dir, model_name)
-    test = read_table(spark, tables_dir, "test_trips")
-    scored = model.predict(test, side_tables(spark, tables_dir), "predicted_trip_duration_seconds")
-    out = scored.select("id", F.lit(model_name).alias("model_used"), "predicted_trip_duration_seconds")
-    return materialize(out, fresh_workspace(spark, "scored_test_trips"))
+    """Train the model of these tables if they have none yet, then score every test trip with it."""
+    ensure_model(spark, tables_dir, model_name)
+    return score_trips(read_table(spark, tables_dir, "test_trips"), registry_for(spark, tables_dir), model_name,
+                       side_tables(spark, tables_dir), fresh_workspace(spark, "scored_test_trips"))
 
 
 def _request_models(spark: SparkSession, tables_dir: str, requests: DataFrame) -> dict[str, TrainedModel]:
@@ -253,10 +307,13 @@ def _request_models(spark: SparkSession, tables_dir: str, requests: DataFrame) -
     return {n: ensure_model(spark, tables_dir, n) for n in sorted(names)}
 
 
-def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the valid requests; the rejected ones are written beside the predictions with their reasons."""
+    out = out_dir or fresh_workspace(spark, "scored_requests")
     requests = read_table(spark, tables_dir, "live_requests")
-    scored, _ = score_request_table(requests, _request_models(spark, tables_dir, requests))
-    return scored.select("request_id", "model_used", "predicted_trip_duration_seconds")
+    scored, rejected = score_request_table(requests, _request_models(spark, tables_dir, requests))
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    return materialize(scored.select("request_id", "model_used", "predicted_trip_duration_seconds"), f"{out}/predictions")
 
 
 def score_with_saved_model(spark: SparkSession, tables_dir: str, name: str = DEFAULT_MODEL) -> DataFrame:
@@ -274,9 +331,11 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, name: str = DEF
 
 # --- Logging jobs -----------------------------------------------------------------
 
-def _seeded_log(spark: SparkSession, tables_dir: str) -> str:
-    path = fresh_workspace(spark, "prediction_log")
-    plog.seed_log(spark, read_table(spark, tables_dir, "prediction_log"), path)
+def _shared_log(spark: SparkSession, tables_dir: str) -> str:
+    """The prediction log of these tables, started from their logged predictions."""
+    path = f"{registry_for(spark, tables_dir)}/prediction_log"
+    if not path_exists(spark, path):
+        plog.seed_log(spark, read_table(spark, tables_dir, "prediction_log"), path)
     return path
 
 
@@ -285,17 +344,25 @@ def log_scored_requests(scored: DataFrame, log_path: str, batch_label: str = "li
     spark = scored.sparkSession
     logged = plog.read_log(spark, log_path).where(F.col("request_id").isNotNull()).select("request_id")
     fresh = scored.dropDuplicates(["request_id"]).join(logged, "request_id", "left_anti")
-    return plog.append_predictions(log_rows(fresh, batch_label).drop("pickup_time"), log_path)
+    return plog.append_predictions(log_rows(fresh, batch_label), log_path)
 
 
-def log_live_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate, score and log live requests (once per request id) under 'live'."""
+def log_live_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate, score and log live requests under 'live'; returns their log rows.
+
+    Requests that the log holds already are not appended again. Rejected requests are written
+    to ``rejected`` below ``out_dir`` with their reasons.
+    """
+    out = out_dir or fresh_workspace(spark, "logged_requests")
     requests = read_table(spark, tables_dir, "live_requests")
-    scored, _ = score_request_table(requests, _request_models(spark, tables_dir, requests))
-    appended = log_scored_requests(scored, _seeded_log(spark, tables_dir))
-    return appended.select("log_id", "request_id", "batch_label", "model_used", "predicted_seconds",
-                           "actual_seconds", "absolute_error",
-                           F.col("pickup_datetime").try_cast("timestamp_ntz").alias("pickup_datetime"), "logged_at")
+    scored, rejected = score_request_table(requests, _request_models(spark, tables_dir, requests))
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    log = _shared_log(spark, tables_dir)
+    log_scored_requests(scored, log)
+    logged = plog.read_log(spark, log).join(requests.select("request_id").distinct(), "request_id", "left_semi")
+    return logged.select("log_id", "request_id", "batch_label", "model_used", "predicted_seconds",
+                         "actual_seconds", "absolute_error",
+                         F.col("pickup_datetime").try_cast("timestamp_ntz").alias("pickup_datetime"), "logged_at")
 
 
 REPLAY_COLUMNS = REQUEST_FIELDS + [TARGET]
@@ -322,15 +389,16 @@ def replay_trips(trips: DataFrame, model: TrainedModel, log_path: str, batch_lab
     rows = scored.select(
         F.lit(batch_label).alias("batch_label"), F.lit(model.name).alias("model_used"), "predicted_seconds",
         F.col(TARGET).alias("actual_seconds"), *[c for c in REQUEST_FIELDS if c != "pickup_datetime"],
-        F.date_format("pickup_datetime", "yyyy-MM-dd HH:mm:ss").alias("pickup_datetime"))
+        F.col("pickup_datetime").cast("string").alias("pickup_datetime"))
     return plog.append_predictions(rows, log_path), rejected
 
 
-def replay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the training trips through the default model into a copy of the log."""
+def replay_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the training trips through the default model into the log; rejected trips are written with reasons."""
+    out = out_dir or fresh_workspace(spark, "replayed_trips")
     model = ensure_model(spark, tables_dir, DEFAULT_MODEL)
-    appended, _ = replay_trips(read_table(spark, tables_dir, "trip_records"), model, _seeded_log(spark, tables_dir),
-                               REPLAY_LABEL)
+    appended, rejected = replay_trips(read_table(spark, tables_dir, "trip_records"), model, _shared_log(spark, tables_dir), REPLAY_LABEL)
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     return appended.select("log_id", "batch_label", "model_used", "predicted_seconds", "actual_seconds",
                            "absolute_error", "vendor_id", "passenger_count",
                            F.col("pickup_datetime").try_cast("timestamp_ntz").alias("pickup_datetime"),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..catalog import read_table
 from ..operators import features as feat
 from ..operators import profile, sampling
+from ..operators.ranks import exact_medians
 from .features import TRIP_FEATURES_SQL
 
 # Numeric columns of the processed training trips.
@@ -97,6 +99,16 @@ def distance_duration_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.log_points(feat.add_distance(sampled))
 
 
+def zone_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and exact median speed in km/h per pickup zone and part of day."""
+    trips = feat.time_features(feat.location_features(_processed(spark, tables_dir)), ("pickup",))
+    speed = F.try_divide(F.col("haversine_distance") * 3600, F.col("trip_duration"))
+    usable = trips.where("pickup_zone IS NOT NULL AND pickup_part_of_day IS NOT NULL AND trip_duration > 0 AND trip_duration < double('inf')")
+    speeds = usable.select("pickup_zone", "pickup_part_of_day", speed.alias("speed")).where("speed < double('inf')")
+    return exact_medians(speeds, ["pickup_zone", "pickup_part_of_day"], "speed").select(
+        "pickup_zone", "pickup_part_of_day", F.col("n").alias("trips"), F.col("median").alias("median_speed_kmh"))
+
+
 # --- Reference statements (DuckDB) -------------------------------------------------
 
 _NUMERIC_LIST = ", ".join(PROCESSED_NUMERIC_COLUMNS)
@@ -240,3 +252,13 @@ SELECT id, log10(haversine_distance) AS log_distance, log10(trip_duration) AS lo
 FROM ({TRIP_FEATURES_SQL})
 WHERE haversine_distance > 0 AND trip_duration > 0 AND NOT isnan(trip_duration)
 """
+
+ZONE_SPEED_PROFILE_SQL = f"""
+WITH speeds AS (
+  SELECT pickup_zone, pickup_part_of_day, haversine_distance / (trip_duration / 3600) AS speed
+  FROM ({TRIP_FEATURES_SQL})
+  WHERE pickup_zone IS NOT NULL AND pickup_part_of_day IS NOT NULL AND isfinite(trip_duration) AND trip_duration > 0
+)
+SELECT pickup_zone, pickup_part_of_day, count(*) AS trips, median(speed) AS median_speed_kmh
+FROM speeds WHERE isfinite(speed) GROUP BY ALL
+"""
