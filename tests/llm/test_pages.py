@@ -43,3 +43,9 @@ def test_every_page_keeps_its_row(spark, sf_small):
     pages = spark.createDataFrame([(1, None, "x"), (1, "<p>a", "y"), (1, "<p>a", "y")], "page_id long, html string, page_text string")
     assert sorted(r["page_text"] for r in render_pages(pages).collect()) == ["", "a", "a"]
     assert render_pages(pages.limit(0)).count() == 0
+
+
+def test_odd_declarations_are_comments():
+    for mark in ("<![foo>", "<![ x >", "<![if !IE]>", "<![CDATA[x]]>"):
+        assert render(f"<p>a{mark}b</p>") == "ab"
+    assert render("<p>a</p><![ open") == "a"

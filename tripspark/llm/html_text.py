@@ -46,6 +46,12 @@ class _Tree(HTMLParser):
         self.open = [self.root]
         self.count = Counter()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip `<![...>`, which HTML treats as a comment, whatever stands in it."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def end(self, tags: frozenset, within: frozenset) -> None:
         """Close the nearest open element of `tags` and all inside it, unless one of `within` is nearer."""
         if not any(self.count[tag] for tag in tags):
