@@ -24,8 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = language.learn_profiles(docs.where(F.col("lang") != language.UNKNOWN))
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.predict_language(docs, profiles)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    # Whole rows travel as one column, so that no column of theirs meets one of the operator's.
+    found = language.predict_language(docs.select("text", F.struct("*").alias("document")), profiles)
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and count the characters anew."""
-    masked = private_data.redact(private_data.find_private_data(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    masked = private_data.redact(private_data.find_private_data(docs.select("text", F.struct("*").alias("document"))))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return masked.select(*[new.get(name, F.col("document")[name]).alias(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
