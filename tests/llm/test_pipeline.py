@@ -30,3 +30,12 @@ def test_unlabelled_documents_stay(spark):
         documents = spark.createDataFrame([(i, t, lang) for i, t in rows], "doc_id long, text string, lang string")
         kept = corpus_pipeline.keep_known_languages(spark, documents, "")
         assert kept.columns == documents.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
+def test_columns_of_the_documents_survive_all_names(spark, scratch):
+    documents = spark.createDataFrame([(0, "write to a.b@example.org", "en", 0.5, "mine", "x", "y")],
+                                      "doc_id long, text string, lang string, score double, private_data string, lang_pred string, document string")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.mask_private_data):
+        kept = stage(spark, documents, scratch)
+        assert kept.columns == documents.columns
+        assert [r[1] and tuple(r)[2:] for r in kept.collect()] == [("en", 0.5, "mine", "x", "y")]
