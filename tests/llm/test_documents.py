@@ -81,13 +81,13 @@ def tokenizer():
     from tokenizers import Tokenizer
 
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
-    made = Tokenizer.from_file(folder + "/byte_bpe_50k.json")
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(folder + "/byte_bpe_50k.json")
 
 
-def test_every_token_lies_in_one_piece(spark, tokenizer):
-    texts = ["one two  three\n\n four  five  x it's\x1c !\x85y", None, "", "the cat " * 3000, "<|endoftext|> ok", " lead", "trail  "] + ["copy of a line"] * 300
+@pytest.mark.parametrize("range_bytes", [1 << 24, 3000])
+def test_every_token_lies_in_one_piece(spark, tokenizer, monkeypatch, range_bytes):
+    monkeypatch.setattr(packing, "RANGE_BYTES", range_bytes)
+    texts = ["one two  three\n\n four  five  x it's\x1c !\x85y", None, "", "the cat " * 3000, "<|endoftext|> ok", "two <|endoftext|><|endoftext|>", " lead", "trail  "] + ["copy of a line"] * 300
     pieces = packing.pack_documents(documents(spark, texts), packing.default_ranks_file()).toPandas()
     for doc_id, text in enumerate(texts):
         own = pieces[pieces.doc_id == doc_id].sort_values("start")

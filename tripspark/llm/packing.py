@@ -27,6 +27,11 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 DIMENSIONS, BITS, FEATURES = 4, 8, 4096
 CACHED_CHUNKS = 400_000
+#: Text in one range of the curve, and documents sampled to find where the ranges end: per range, and at most.
+RANGE_BYTES = 16 << 20
+SAMPLED_PER_RANGE, MOST_SAMPLED = 50, 1_000_000
+# The marker of the vocabulary that is one token wherever it stands in a text.
+MARKER, MARKER_ID = "<|endoftext|>", 50256
 
 # The split pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,6 +52,9 @@ def _encoding(ranks_file: str):
 
 def encode(text: str, ranks_file: str) -> np.ndarray:
     """Token ids of a text. Ids of recent chunks (a word with the blanks before it) are reused."""
+    if MARKER in text:
+        parts = [encode(part, ranks_file) for part in text.split(MARKER)]
+        return np.concatenate([parts[0], *[np.append(np.uint32(MARKER_ID), part) for part in parts[1:]]])
     encoding, known = _encoding(ranks_file)
     chunks = _CHUNK.findall(text)
     if len(known) > CACHED_CHUNKS:
@@ -96,6 +104,15 @@ def curve_keys(texts: pa.Array) -> np.ndarray:
     return hilbert_key(np.minimum((unit + 1) / 2 * (1 << BITS), (1 << BITS) - 1).astype(np.int64))
 
 
+def ranges_of(places: np.ndarray, ids: np.ndarray, ends: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The range of each (place, id): how many of the sorted `ends` lie at or before it."""
+    is_end = np.arange(len(ends[0]) + len(places)) < len(ends[0])
+    order = np.lexsort((~is_end, np.concatenate([ends[1], ids]), np.concatenate([ends[0], places])))
+    found = np.empty(len(order), np.int32)
+    found[order] = np.cumsum(is_end[order])
+    return found[len(ends[0]) :]
+
+
 class _Packer:
     """Fills sequences one after another and hands out the pieces of those that are complete."""
 
@@ -136,12 +153,19 @@ def pack_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
     tokens and an end mark. Returns one row per piece: `doc_id`, `start` (the document's
     tokens before it), `length`, `ids` (little-endian unsigned 32-bit), `doc_tokens`,
     `sequence_id` and `offset` in the sequence. Repeated documents are packed each time.
-    Equal curve keys are ordered by id, so copies of one text spread over many tasks.
+    Equal curve keys are ordered by id, so copies of one text spread over many tasks. Where the
+    ranges of the curve end is learned from a sample of the documents; every document is packed.
     """
 
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(curve_keys(part.column("text"))), part.column("doc_id").fill_null(-1)], ["place", "doc_id"])
+
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(curve_keys(part.column("text")))], ["doc_id", "text", "place"])
+            places = curve_keys(part.column("text"))
+            own = ranges_of(places, part.column("doc_id").fill_null(-1).to_numpy(), ends)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(places), pa.array(own)], ["doc_id", "text", "place", "range"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(TaskContext.get().partitionId() << 40)
@@ -162,8 +186,14 @@ def pack_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
         yield ready()
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    placed = rows.mapInArrow(locate, "doc_id long, text string, place long")
-    ordered = placed.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id").select("doc_id", "text")
+    total = rows.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")).first()
+    ranges = total["size"] // RANGE_BYTES + 1
+    share = min(1.0, min(SAMPLED_PER_RANGE * ranges, MOST_SAMPLED) / max(total["rows"], 1))
+    found = rows.sample(share, 7).mapInArrow(sampled, "place long, doc_id long").orderBy("place", "doc_id").toPandas() if ranges > 1 else None
+    cuts = np.arange(1, ranges) * len(found) // ranges if ranges > 1 else np.arange(0)
+    ends = tuple(found[name].to_numpy(np.int64)[cuts] if ranges > 1 else np.zeros(0, np.int64) for name in ("place", "doc_id"))
+    placed = rows.mapInArrow(locate, "doc_id long, text string, place long, range int")
+    ordered = placed.repartitionById(ranges, "range").sortWithinPartitions("place", "doc_id").select("doc_id", "text")
     return ordered.mapInArrow(fill, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
