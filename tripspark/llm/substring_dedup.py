@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tripspark.catalog import read_table
 from tripspark.llm.words import find_words, mix, slices
-from tripspark.session import checkpoint_dir
 
 WINDOW_WORDS = 13
 BLOCK_BYTES = 8 << 20
@@ -116,7 +115,6 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     words. Rows without an id count as later than all others; rows that share an id, such as
     repeated rows, do not count as earlier than each other.
     """
-    checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     blocks, pieces = -(-total // BLOCK_BYTES), -(-total // PIECE_COUNTERS)
@@ -187,7 +185,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             kept.append(b" ".join(compress(words, stay.tolist()) if removed[-1] else words).decode())
         return pa.table({"doc_id": own.rows.column("doc_id"), "n_words": counts, "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(kept, pa.string())})
 
-    answered = dealt.groupBy("block").applyInArrow(sketch, SENT).groupBy("piece").applyInArrow(merge, REPLY).checkpoint()
+    # One job from here on, so that all passes read the same exchange of the texts.
+    answered = dealt.groupBy("block").applyInArrow(sketch, SENT).groupBy("piece").applyInArrow(merge, REPLY)
     exact = dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(send_repeated, SENT).groupBy("piece").applyInArrow(group, REPLY)
     return dealt.groupBy("block").cogroup(answered.union(exact).groupBy("block")).applyInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept_text string")
