@@ -9,9 +9,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def write_csv(df: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Overwrite ``path`` with CSV parts, one header line each; NULL is an empty field."""
+    """Overwrite ``path`` with CSV parts, one header line each; NULL is an empty field, and blanks around text stay."""
     (df.write.mode("overwrite").option("header", True).option("compression", compression)
      .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
