@@ -35,5 +35,18 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert found[1, "d"]["depth"] is None and found[1, "d"]["status"] == "unanswered"
 
 
+def test_ids_that_start_anew_in_every_turn(spark):
+    rows = [
+        (1, 0, "system", json.dumps(TOOLS)), (1, 1, "assistant", call(("call_0", "find", {"q": "one"}))), (1, 2, "tool", result("call_0", 1)),
+        (1, 3, "assistant", call(("call_0", "find", {"q": "never answered"}))),
+        (1, 5, "assistant", call(("call_0", "find", {"q": {"$result": "call_0"}}), ("call_1", "find", {"q": {"$result": "call_0"}}))), (1, 6, "tool", result("call_0", 3)),
+        (1, None, "assistant", call(("early", "find", {"q": "x"}))), (2, 1, "assistant", call(("call_0", "find", {"q": "other"}))),
+    ]
+    found = link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((r["conv_id"], r["turn"], r["call_id"], r["depth"], r["status"], json.loads(r["json"]).get("result")) for r in found) == [
+        (1, -1, "early", 0, "unanswered", None), (1, 1, "call_0", 0, "answered", 1), (1, 3, "call_0", 0, "unanswered", None),
+        (1, 5, "call_0", 1, "answered", 3), (1, 5, "call_1", 2, "unanswered", None), (2, 1, "call_0", 0, "unanswered", None)]
+
+
 def test_empty_table(spark):
     assert link_tool_calls(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0

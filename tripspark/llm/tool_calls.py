@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripspark.operators.asof import latest_at_or_before
 from tripspark.session import checkpoint_dir
 
 TOOLS = "tools array<struct<name:string,parameters:struct<properties:map<string,struct<type:string>>,required:array<string>>>>"
@@ -22,12 +23,13 @@ CALLS = "tool_calls array<struct<id:string,name:string,arguments:variant>>"
 RESULT = "tool_call_id string, content variant"
 # JSON schema types and how the types of parsed values start.
 VALUE_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL", "boolean": "BOOLEAN", "array": "ARRAY", "object": "OBJECT"}
-KEY = ["conv_id", "call_id"]
+KEY = ["conv_id", "call_id", "turn"]
 
 
 def _parsed(messages: DataFrame, role: str, schema: str) -> DataFrame:
     valid = messages.where((F.col("role") == role) & F.try_parse_json("text").isNotNull())
-    return valid.select("conv_id", "turn", F.from_json("text", schema).alias("_m")).select("conv_id", "turn", "_m.*")
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn")
+    return valid.select("conv_id", turn, F.from_json("text", schema).alias("_m")).select("conv_id", "turn", "_m.*")
 
 
 def _problems(arguments: Column, tool: Column) -> Column:
@@ -48,26 +50,36 @@ def _problems(arguments: Column, tool: Column) -> Column:
     return F.concat(missing, mistyped)
 
 
-def order_calls(calls: DataFrame) -> DataFrame:
-    """Add `depth`: 0 for calls that need no other result, else one more than the deepest call needed.
+def calls_meant(calls: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The call that each mention of an id (`conv_id`, `call_id`, `turn`) means, as `call_turn`.
 
-    Sorting by it is a topological order. Each round settles the calls whose needs are all
-    settled. Calls that need each other, or a call that does not exist, get a null depth.
+    Ids may start anew in every turn, so it is the latest call of that id up to the mention, or
+    the first one if all come later. An id that no call has gives no row.
+    """
+    ids = ["conv_id", "call_id"]
+    first = calls.groupBy(*ids).agg(F.min("turn").alias("first"))
+    return latest_at_or_before(mentions, calls, ids, "turn").join(first, ids).select(*KEY, F.coalesce("latest", "first").alias("call_turn"))
+
+
+def order_calls(calls: DataFrame, needs: DataFrame) -> DataFrame:
+    """`depth` of each call: 0 if it needs no other result, else one more than the deepest call needed.
+
+    Sorting by it is a topological order. `needs` names the calls needed as `needed` and
+    `needed_turn`. Each round settles the calls whose needs are all settled. Calls that need each
+    other, or a call that does not exist, get no row.
     """
-    checkpoint_dir(calls.sparkSession)
-    needs = calls.select(*KEY, F.explode(F.array_distinct("needs")).alias("needed"))
     settled = calls.where(F.size("needs") == 0).select(*KEY, F.lit(0).alias("depth")).checkpoint()
     waiting = needs.checkpoint()
     while not waiting.isEmpty():
-        known = settled.select("conv_id", F.col("call_id").alias("needed"), "depth")
-        state = waiting.join(known, ["conv_id", "needed"], "left").groupBy(*KEY).agg(
+        known = settled.select("conv_id", F.col("call_id").alias("needed"), F.col("turn").alias("needed_turn"), "depth")
+        state = waiting.join(known, ["conv_id", "needed", "needed_turn"], "left").groupBy(*KEY).agg(
             F.max("depth").alias("deepest"), F.count_if(F.col("depth").isNull()).alias("open"))
         ready = state.where(F.col("open") == 0).select(*KEY, (F.col("deepest") + 1).alias("depth")).checkpoint()
         if ready.isEmpty():
             break
         settled = settled.union(ready)
         waiting = waiting.join(ready, KEY, "left_anti").checkpoint()
-    return calls.join(settled, KEY, "left")
+    return settled
 
 
 def link_tool_calls(messages: DataFrame) -> DataFrame:
@@ -76,20 +88,32 @@ def link_tool_calls(messages: DataFrame) -> DataFrame:
     Returns `conv_id`, `call_id`, `turn`, `place` (of the call in its message), `depth` (see
     `order_calls`; sort a conversation by depth, turn and place), `status` (`answered`,
     `unanswered` or `no call`), `problems` with the arguments, and `json`, the call and its
-    result with sorted keys and no blanks. Of calls or results that repeat an id in a
-    conversation the first counts. Calls without an id are named by turn and place. Texts
-    that are no JSON of the forms above, and nulls, are ordinary messages and ignored.
+    result with sorted keys and no blanks. An id may return in later turns; results and
+    references then mean the call that `calls_meant` names, and a call that refers to its own id
+    means an earlier one. Of calls that share an id within a message, and of several results of
+    a call, the first counts. Calls without an id are named by turn and place. Messages without
+    a turn have turn -1. Texts that are no JSON of the forms above, and nulls, are ordinary
+    messages and ignored.
     """
+    checkpoint_dir(messages.sparkSession)
     tools = (_parsed(messages, "system", TOOLS).select("conv_id", "turn", F.explode("tools").alias("tool")).groupBy("conv_id", F.col("tool.name").alias("name"))
              .agg(F.min_by("tool.parameters", "turn").alias("tool"), F.lit(True).alias("declared")))
     made = _parsed(messages, "assistant", CALLS).select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call")).where("call IS NOT NULL")
     named = F.coalesce(F.col("call.id"), F.concat_ws(":", F.lit("turn"), "turn", "place"))
-    calls = (made.groupBy("conv_id", named.alias("call_id"))
-             .agg(F.min(F.struct("turn", "place", F.col("call.name").alias("name"), F.to_json("call.arguments").alias("arguments"))).alias("_c")).select("conv_id", "call_id", "_c.*")
-             .withColumn("needs", F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(r'\{"\$result":"([^"]*)"\}'), F.lit(1))))
-    results = (_parsed(messages, "tool", RESULT).where("tool_call_id IS NOT NULL").groupBy("conv_id", F.col("tool_call_id").alias("call_id"))
-               .agg(F.min(F.struct("turn", F.to_json("content").alias("content"))).alias("_r")).select("conv_id", "call_id", F.col("_r.turn").alias("result_turn"), "_r.content"))
-    linked = order_calls(calls).join(results, KEY, "full").join(tools, ["conv_id", "name"], "left")
+    calls = (made.groupBy("conv_id", named.alias("call_id"), "turn")
+             .agg(F.min(F.struct("place", F.col("call.name").alias("name"), F.to_json("call.arguments").alias("arguments"))).alias("_c")).select(*KEY, "_c.*"))
+    answers = _parsed(messages, "tool", RESULT).where("tool_call_id IS NOT NULL").withColumnRenamed("tool_call_id", "call_id")
+
+    needed = F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(r'\{"\$result":"([^"]*)"\}'), F.lit(1))
+    ids = calls.select(*KEY, F.array_distinct(needed).alias("needs")).checkpoint()
+    needs = ids.select(*KEY, F.explode("needs").alias("needed")).withColumn("until", F.col("turn") - (F.col("needed") == F.col("call_id")).cast("long"))
+    mentions = needs.select("conv_id", F.col("needed").alias("call_id"), F.col("until").alias("turn")).union(answers.select(*KEY))
+    meant = calls_meant(ids, mentions).checkpoint()
+    targets = meant.select("conv_id", F.col("call_id").alias("needed"), F.col("turn").alias("until"), F.col("call_turn").alias("needed_turn"))
+    depths = order_calls(ids, needs.join(targets, ["conv_id", "needed", "until"], "left").drop("until"))
+    results = (answers.join(meant, KEY, "left").groupBy("conv_id", "call_id", F.col("call_turn").alias("turn"))
+               .agg(F.min(F.struct("turn", F.to_json("content").alias("content"))).alias("_r")).select(*KEY, F.col("_r.turn").alias("result_turn"), "_r.content"))
+    linked = calls.join(depths, KEY, "left").join(results, KEY, "full").join(tools, ["conv_id", "name"], "left")
     arguments = F.try_parse_json("arguments")
     problems = (F.when(F.col("turn").isNull(), F.array().cast("array<string>")).when(F.col("declared").isNull(), F.array(F.lit("unknown tool")))
                 .otherwise(_problems(arguments, F.col("tool"))))
