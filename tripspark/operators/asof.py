@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import fresh_workspace
-from .storage import broadcast_if_small, materialize
+from .storage import materialize
 
 
 def latest_at_or_before(points: DataFrame, marks: DataFrame, group: list[str], order: str) -> DataFrame:
@@ -25,7 +25,8 @@ def latest_at_or_before(points: DataFrame, marks: DataFrame, group: list[str], o
     ranged = materialize(both.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()), fresh_workspace(points.sparkSession, "ranges"))
     place = [*group, "_part"]
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranged.groupBy(*place).agg(F.max("_mark").alias("_last")).select(*place, F.max("_last").over(earlier).alias("_start"))
+    starts = ranged.groupBy(*place).agg(F.max("_mark").alias("_last")).select(*place, F.max("_last").over(earlier).alias("_start")).where("_start IS NOT NULL")
     so_far = Window.partitionBy(*place).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seen = ranged.withColumn("_inside", F.max("_mark").over(so_far)).where("_point")
-    return seen.join(broadcast_if_small(starts), place).select(*keys, F.coalesce("_inside", "_start").alias("latest"))
+    # Only groups that go on from an earlier partition have a start: at most one for each partition.
+    return seen.join(F.broadcast(starts), place, "left").select(*keys, F.coalesce("_inside", "_start").alias("latest"))
