@@ -13,6 +13,8 @@ import duckdb
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # DuckDB 2.0.0 concludes from column statistics that isnan() is false where a column does hold NaN.
+    con.execute("SET disabled_optimizers = 'statistics_propagation'")
     for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tripspark.operators.drift import feature_distances
-from tripspark.plans import profiling
+from tripspark.plans import jobs, profiling
 
 
 def test_distances_equal_brute_force_in_both_directions(spark):
@@ -35,3 +35,8 @@ def test_distances_equal_brute_force_in_both_directions(spark):
 
 def test_zone_speeds_match_reference(spark, sf_small):
     assert_same_rows(profiling.zone_speed_profile(spark, sf_small), profiling.ZONE_SPEED_PROFILE_SQL, sf_small, rel=1e-9)
+
+
+@pytest.mark.parametrize("query,statement", [(profiling.weather_slowdown, profiling.WEATHER_SLOWDOWN_SQL), (jobs.cleaning_impact, jobs.CLEANING_IMPACT_SQL)])
+def test_weather_speeds_and_cleaning_counts_match_reference(spark, sf_small, query, statement):
+    assert_same_rows(query(spark, sf_small), statement, sf_small, rel=1e-9)

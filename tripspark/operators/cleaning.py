@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ..schemas import TARGET
 from . import features as feat
 from .enrich import enrich_external
+from .quality import missing_value
 from .quantiles import column_medians
 from .storage import materialize
 
@@ -51,6 +52,28 @@ def prepare_for_fill(df: DataFrame) -> DataFrame:
     return feat.encode_flag(feat.clip_features(feat.drop_dropoff_columns(df)))
 
 
+def cleaning_counts(derived: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column, how many values cleaning will fill in (``missing``) or change to a bound (``clipped``).
+
+    ``derived`` has all features and side-table payloads, unclipped. One aggregation counts all
+    columns; NULL and NaN are missing and never clipped.
+    """
+    df = feat.encode_flag(derived)
+
+    def outside(name: str):
+        low, high = feat.CLIP_BOUNDS.get(name, (None, None))
+        value = F.col(name)
+        below = F.lit(False) if low is None else value < low
+        above = F.lit(False) if high is None else value > high
+        return ~missing_value(df, name) & (below | above)
+
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(missing_value(df, c)).alias(f"missing_{c}") for c in columns],
+                    *[F.count_if(outside(c)).alias(f"clipped_{c}") for c in columns])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("rows").alias("row_count"), F.col(f"missing_{c}").alias("missing"), F.col(f"clipped_{c}").alias("clipped"))
+        for c in columns])))
+
+
 def fit_fill_medians(prepared: DataFrame, exact: bool = True) -> dict[str, float | None]:
     """Median of every numeric column except the target (None when a column has no values)."""
     return column_medians(prepared, numeric_columns(prepared), exact=exact)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import SIDE_TABLE_KEYS, SIDE_TABLE_PAYLOADS
+from .asof import latest_at_or_before
 from .storage import BROADCAST_MAX_ROWS
 
 DEFAULT_ORDER_COLUMN = "source_order"
@@ -64,3 +65,16 @@ def enrich_external(trips: DataFrame, side: DataFrame | None, order_col: str = D
         c = trips[k].eqNullSafe(right[f"_key_{k}"])
         cond = c if cond is None else cond & c
     return trips.join(right, cond, "left").drop(*[f"_key_{k}" for k in keys])
+
+
+def attach_latest(trips: DataFrame, side: DataFrame, time_col: str, payloads: list[str], max_age_minutes: int) -> DataFrame:
+    """Left-join the payloads of the latest row of ``side`` at or before each trip's time.
+
+    A row older than ``max_age_minutes`` is not used. Of rows with equal times the first
+    delivered counts, and rows without a time are ignored. Every trip stays.
+    """
+    first = first_rows_per_key(side.where(F.col(time_col).isNotNull()), [time_col], payloads=payloads)
+    latest = latest_at_or_before(trips, first, [], time_col)
+    fresh = latest.where(F.col(time_col) <= F.col("latest") + F.make_dt_interval(mins=F.lit(max_age_minutes)))
+    known = fresh.join(first.withColumnRenamed(time_col, "latest"), "latest").drop("latest")
+    return trips.join(known, time_col, "left")

@@ -27,7 +27,8 @@ COORDINATE_CHECKS = [
 EXPECTED_FLAGS = ["Y", "N"]
 
 
-def _missing(df: DataFrame, name: str) -> Column:
+def missing_value(df: DataFrame, name: str) -> Column:
+    """Whether a value is NULL, or NaN in a floating-point column."""
     c = F.col(name)
     if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
         return c.isNull() | F.isnan(c)
@@ -40,7 +41,7 @@ def missing_value_report(df: DataFrame) -> DataFrame:
     Missing is NULL, or NaN in a floating-point column; one aggregation over all columns.
     """
     counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count_if(_missing(df, c)).alias(c) for c in df.columns])
+                    *[F.count_if(missing_value(df, c)).alias(c) for c in df.columns])
     long = counts.unpivot(["_rows"], df.columns, "column_name", "missing_count")
     return (long.where(F.col("missing_count") > 0)
             .select("column_name", F.col("missing_count").cast("bigint").alias("missing_count"),

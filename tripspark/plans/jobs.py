@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from ..catalog import read_table, table_path
 from ..operators import features as feat
 from ..operators import profile, quality
-from ..operators.cleaning import clean_train
+from ..operators.cleaning import clean_train, cleaning_counts, derive_features
+from ..operators.enrich import enrich_external
 from ..operators.storage import broadcast_if_small, materialize
 from ..operators.zones import fit_high_traffic_zones
-from ..schemas import CLEANED_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, SIDE_TABLE_PAYLOADS
+from ..schemas import CLEANED_COLUMNS, NON_FEATURE_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, SIDE_TABLE_PAYLOADS
 from ..session import fresh_workspace, workspace
 from ..sources.csv_export import read_csv, write_csv
 from ..sources.landing import land_table
@@ -111,6 +112,21 @@ def feature_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     return cleaned
 
 
+def cleaning_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that cleaning fills in or clips, per split and model feature.
+
+    High-traffic flags are never missing, whatever zones are busy, so no zone set is learned here.
+    """
+    parts = []
+    for split, name in SPLITS:
+        df = derive_features(feat.engineer_features(read_table(spark, tables_dir, name)))
+        for side in side_tables(spark, tables_dir):
+            df = enrich_external(df, side)
+        columns = [c for c in CLEANED_COLUMNS + SIDE_TABLE_PAYLOADS if c in df.columns and c not in NON_FEATURE_COLUMNS]
+        parts.append(cleaning_counts(df, columns).select(F.lit(split).alias("split"), "*"))
+    return parts[0].union(parts[1])
+
+
 def feature_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles of the cleaned training table; one summary row per written output."""
     out = fresh_workspace(spark, "diagnostics")
@@ -157,3 +173,42 @@ UNION ALL
 SELECT 'test' AS split, {_RAW_TEST_AS_TRAIN}, {_PROCESSED_PARTS}
 FROM ({trip_features_sql("test_trips")})
 """
+
+# Cleaned columns that always have a value, and those that hold text.
+_NEVER_MISSING = ("store_and_fwd_flag", "pickup_high_traffic", "high_traffic_route")
+_TEXT_COLUMNS = ("pickup_season", "pickup_part_of_day", "pickup_zone", "route_zone", "weather_type")
+
+
+def _impact_sql(split: str) -> str:
+    def value(name: str) -> str:
+        if name in _NEVER_MISSING:
+            return "0"
+        if name == "distance_hour_interaction":
+            return "haversine_distance * pickup_hour"
+        if name == "day_of_week_holiday_interaction":
+            return "pickup_day_of_week * pickup_is_holiday"
+        return name
+
+    def counts(name: str) -> str:
+        x = value(name) if name in _TEXT_COLUMNS else f"CASE WHEN NOT isnan(CAST({value(name)} AS DOUBLE)) THEN {value(name)} END"
+        low, high = feat.CLIP_BOUNDS.get(name, (None, None))
+        outside = " OR ".join(f"{x} {sign} {bound}" for sign, bound in (("<", low), (">", high)) if bound is not None) or "false"
+        return (f"SELECT '{split}' AS split, '{name}' AS column_name, count(*) AS row_count, count(*) FILTER ({x} IS NULL) AS missing, "
+                f"count(*) FILTER ({outside}) AS clipped FROM {split}_rows")
+
+    return " UNION ALL ".join(counts(c) for c in CLEANED_COLUMNS + SIDE_TABLE_PAYLOADS if c not in NON_FEATURE_COLUMNS)
+
+
+def _enriched_sql(table: str) -> str:
+    return f"""SELECT t.*, w.temperature, w.precipitation, w.wind_speed, w.weather_type, z.average_speed, z.traffic_congestion
+  FROM ({trip_features_sql(table)}) t
+  LEFT JOIN (SELECT * FROM weather_obs QUALIFY row_number() OVER (PARTITION BY pickup_datetime ORDER BY source_order) = 1) w
+    ON t.pickup_datetime IS NOT DISTINCT FROM w.pickup_datetime
+  LEFT JOIN (SELECT * FROM zone_traffic QUALIFY row_number() OVER (PARTITION BY pickup_zone ORDER BY source_order) = 1) z
+    ON t.pickup_zone IS NOT DISTINCT FROM z.pickup_zone"""
+
+
+CLEANING_IMPACT_SQL = f"""
+WITH train_rows AS MATERIALIZED ({_enriched_sql("trip_records")}), test_rows AS MATERIALIZED ({_enriched_sql("test_trips")})
+{" UNION ALL ".join(_impact_sql(split) for split, _ in SPLITS)}
+"""

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from ..catalog import read_table
 from ..operators import features as feat
 from ..operators import profile, sampling
+from ..operators.enrich import attach_latest
 from ..operators.ranks import exact_medians
+from ..operators.storage import materialize
+from ..session import fresh_workspace
 from .features import TRIP_FEATURES_SQL
 
 # Numeric columns of the processed training trips.
@@ -27,6 +30,7 @@ VALUE_COUNT_COLUMNS = [
 SAMPLE_SEED = 42
 MAP_SAMPLE_SIZE = 1000
 SCATTER_SAMPLE_SIZE = 100_000
+WEATHER_MINUTES = 60
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,16 +103,36 @@ def distance_duration_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.log_points(feat.add_distance(sampled))
 
 
-def zone_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips and exact median speed in km/h per pickup zone and part of day."""
+def _trip_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone, time, part of day and speed in km/h of every trip whose speed is a finite number."""
     trips = feat.time_features(feat.location_features(_processed(spark, tables_dir)), ("pickup",))
     speed = F.try_divide(F.col("haversine_distance") * 3600, F.col("trip_duration"))
     usable = trips.where("pickup_zone IS NOT NULL AND pickup_part_of_day IS NOT NULL AND trip_duration > 0 AND trip_duration < double('inf')")
-    speeds = usable.select("pickup_zone", "pickup_part_of_day", speed.alias("speed")).where("speed < double('inf')")
-    return exact_medians(speeds, ["pickup_zone", "pickup_part_of_day"], "speed").select(
+    return usable.select("pickup_zone", "pickup_datetime", "pickup_part_of_day", speed.alias("speed")).where("speed < double('inf')")
+
+
+def zone_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and exact median speed in km/h per pickup zone and part of day."""
+    return exact_medians(_trip_speeds(spark, tables_dir), ["pickup_zone", "pickup_part_of_day"], "speed").select(
         "pickup_zone", "pickup_part_of_day", F.col("n").alias("trips"), F.col("median").alias("median_speed_kmh"))
 
 
+def weather_slowdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median speed in each kind of weather, and its ratio to what is usual for the part of day.
+
+    A trip's weather is the latest observation of the hour before its pickup; trips without one
+    form a kind of their own, with a NULL type.
+    """
+    speeds = attach_latest(_trip_speeds(spark, tables_dir), read_table(spark, tables_dir, "weather_obs"), "pickup_datetime", ["weather_type"], WEATHER_MINUTES)
+    speeds = materialize(speeds.select("pickup_part_of_day", F.lower(F.btrim("weather_type", F.lit(" \t\n\r"))).alias("weather_type"), "speed"), fresh_workspace(spark, "weather_speeds"))
+    # A struct is never NULL itself, so that trips of unknown weather are a group like any other.
+    kinds = exact_medians(speeds.select(F.struct("pickup_part_of_day", "weather_type").alias("kind"), "speed"), ["kind"], "speed")
+    usual = exact_medians(speeds, ["pickup_part_of_day"], "speed").select("pickup_part_of_day", F.col("median").alias("usual"))
+    return kinds.select("kind.*", "n", "median").join(usual, "pickup_part_of_day").select(
+        "pickup_part_of_day", "weather_type", F.col("n").alias("trips"), F.col("median").alias("median_speed_kmh"),
+        F.try_divide("median", "usual").alias("speed_ratio"))
+
+
 # --- Reference statements (DuckDB) -------------------------------------------------
 
 _NUMERIC_LIST = ", ".join(PROCESSED_NUMERIC_COLUMNS)
@@ -262,3 +286,20 @@ WITH speeds AS (
 SELECT pickup_zone, pickup_part_of_day, count(*) AS trips, median(speed) AS median_speed_kmh
 FROM speeds WHERE isfinite(speed) GROUP BY ALL
 """
+
+WEATHER_SLOWDOWN_SQL = f"""
+WITH speeds AS (
+  SELECT pickup_datetime, pickup_part_of_day, haversine_distance / (trip_duration / 3600) AS speed
+  FROM ({TRIP_FEATURES_SQL})
+  WHERE pickup_zone IS NOT NULL AND pickup_part_of_day IS NOT NULL AND isfinite(trip_duration) AND trip_duration > 0
+), observed AS (
+  SELECT pickup_datetime AS observed_at, trim(lower(weather_type), E' \\t\\n\\r') AS kind FROM weather_obs WHERE pickup_datetime IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pickup_datetime ORDER BY source_order) = 1
+), placed AS (
+  SELECT pickup_part_of_day, speed, CASE WHEN pickup_datetime <= observed_at + INTERVAL 1 HOUR THEN kind END AS weather_type
+  FROM speeds ASOF LEFT JOIN observed ON pickup_datetime >= observed_at WHERE isfinite(speed)
+), usual AS (SELECT pickup_part_of_day, median(speed) AS usual FROM placed GROUP BY ALL)
+SELECT pickup_part_of_day, weather_type, count(*) AS trips, median(speed) AS median_speed_kmh,
+  CASE WHEN usual <> 0 THEN median(speed) / usual END AS speed_ratio
+FROM placed JOIN usual USING (pickup_part_of_day) GROUP BY pickup_part_of_day, weather_type, usual
+"""
