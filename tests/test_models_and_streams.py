@@ -105,6 +105,36 @@ def test_trees_do_not_depend_on_blocks(spark, monkeypatch):
     assert {("route", "r77"), ("zone", "z3")} <= {(feature, category) for _, feature, category, _ in splits[0][0]}
 
 
+def test_categories_in_many_blocks_are_added_up_by_tasks(spark, monkeypatch):
+    """Two independent text features: whatever the rows are dealt by, one of them is in every block."""
+    rng = np.random.default_rng(5)
+    df = spark.createDataFrame([(float(x), f"a{a}", f"b{b}", float(x + 300 * (a == 3) + 200 * (b == 5))) for x, a, b in zip(
+        rng.uniform(0, 10, 2000), rng.integers(0, 12, 2000), rng.integers(0, 8, 2000))], "x double, a string, b string, y double")
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 450)
+    fitted = []
+    for most in (20_000, 0):
+        monkeypatch.setattr(boosting, "SHARED_CATEGORIES", most)
+        fitted.append(boosting.fit_boosting(df, None, ["x"], ["a", "b"], "y", BoostingParams(n_estimators=2, max_depth=3))[0])
+    splits = [[(node, n["feature"], n.get("category")) for tree in model.trees for node, n in sorted(tree.items()) if "value" not in n] for model in fitted]
+    assert splits[0] == splits[1] and {("a", "a3"), ("b", "b5")} <= {s[1:] for s in splits[0]}
+
+
+def test_small_tables_are_trained_on_all_cores():
+    assert boosting.block_count(146_000, 12) == 12
+    assert boosting.block_count(14_600_000, 12) == 59
+    assert boosting.block_count(400, 12) == 1
+
+
+def test_the_plan_does_not_grow_with_the_trees(spark):
+    tree = {0: {"kind": "num", "feature": "x", "threshold": 2.0}, 1: {"value": 1.0}, 2: {"kind": "cat", "feature": "c", "category": "a"},
+            5: {"value": 10.0}, 6: {"value": 100.0}}
+    model = boosting.BoostedTrees(5.0, 0.5, ["x"], ["c"], [tree] * 300)
+    rows = spark.createDataFrame([(1.0, "a"), (3.0, "a"), (3.0, None), (None, "a"), (float("nan"), "b")], "x double, c string")
+    scored = rows.select(model.predict_expr().alias("p"))
+    assert [r.p for r in scored.collect()] == [155.0, 1505.0, 15005.0, 1505.0, 15005.0]
+    assert len(scored._jdf.queryExecution().toString()) < 5_000
+
+
 @pytest.fixture(scope="module")
 def small_models(spark, sf_small):
     registry = os.path.join(spark.sparkContext.getCheckpointDir() or "/tmp", "test-registry")
