@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripspark.models import boosting
+from tripspark.models import boosting, linear
 from tripspark.models import preprocess as prep
 from tripspark.models.boosting import BoostingParams, fit_boosting
 from tripspark.models.linear import PREDICTION, LinearModel, feature_vectors, fit_linear
@@ -64,6 +64,17 @@ def test_linear_is_exact_with_thousands_of_routes(spark, scratch):
     assert np.abs(got[fitted:] - y[fitted:]).mean() < 130 < np.abs(y[fitted:] - y.mean()).mean()
 
 
+def test_least_squares_keeps_only_pairs_of_categories_that_occur():
+    """A square matrix of 200,000 categories would take 320 GB."""
+    total = linear._Products(1, 200_000)
+    for _ in range(2):
+        total.add(np.array([[2.0], [3.0]]), np.array([0, 0, 1]), np.array([5, 199_999, 5]), np.array([1.0, 0.5, 1.0]), np.array([1.0, 4.0]))
+    width, found = 200_001, {}
+    for place, value in zip(*(next(total.batches()).column(i).to_pylist() for i in range(2))):
+        found[divmod(place, width)] = value
+    assert found == {(0, 0): 80.0, (0, 6): 28.0, (0, 200_000): 2.0, (6, 6): 10.0, (6, 200_000): 1.0, (200_000, 6): 1.0, (200_000, 200_000): 0.5}
+
+
 def test_unseen_category_encodes_as_zeros(spark):
     df = _frame(spark, 60)
     pre = prep.fit_preprocessor(df, ["x"], ["cat"], scale=False)
