@@ -130,6 +130,27 @@ def test_categories_in_many_blocks_are_added_up_by_tasks(spark, monkeypatch):
     assert splits[0] == splits[1] and {("a", "a3"), ("b", "b5")} <= {s[1:] for s in splits[0]}
 
 
+def test_a_tree_takes_about_one_job(spark):
+    df, jobs = _frame(spark, 300), []
+    try:
+        for trees in (5, 35):
+            spark.sparkContext.setJobGroup(f"{trees} trees", "")
+            assert len(fit_boosting(df, None, ["x"], ["cat"], "trip_duration", BoostingParams(n_estimators=trees))[0].trees) == trees
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{trees} trees")))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] <= 35
+
+
+def test_trees_with_a_high_learning_rate_know_all_earlier_ones(spark):
+    """The first tree explains everything; a second one that did not know it would do so again."""
+    df = spark.createDataFrame([(float(x), 100.0 * (x >= 70)) for x in range(100)], "x double, y double")
+    model, steps = fit_boosting(df, df, ["x"], [], "y", BoostingParams(n_estimators=4, learning_rate=1.0, eval_every=1))
+    assert [s["step"] for s in steps] == [1, 2, 3, 4]
+    edge = df.where("abs(x - 70) > 4").select((model.predict_expr() - df.y).alias("error"))
+    assert max(abs(r.error) for r in edge.collect()) < 5
+
+
 def test_small_tables_are_trained_on_all_cores():
     assert boosting.block_count(146_000, 12) == 12
     assert boosting.block_count(14_600_000, 12) == 59
