@@ -1,10 +1,13 @@
 import datetime as dt
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripspark.functions import geo, temporal
 from tripspark.operators import features as feat
+from tripspark.operators import quantiles
 
 NAN = float("nan")
 
@@ -95,3 +98,10 @@ def test_location_features_null_when_a_zone_is_missing(spark):
     assert rows[0].same_zone == 1 and rows[0].route_zone == "40.75_-73.99_to_40.75_-73.99"
     assert rows[1].pickup_zone is None and rows[1].route_zone is None and rows[1].same_zone is None
     assert math.isclose(rows[0].manhattan_distance, 0.0)
+
+
+def test_quantiles_send_only_counts_that_are_not_zero():
+    batch = pa.RecordBatch.from_arrays([pa.array([1.0, 1.0, None, 2.0]), pa.array([5.0] * 4)], ["v0", "v1"])
+    start = [np.zeros(1, np.uint64)] * 2
+    found = pa.Table.from_batches(quantiles._count_digits(start, quantiles.KEY_BITS, quantiles.KEY_BITS - quantiles.DIGIT_BITS)([batch]))
+    assert sorted(found["count"].to_pylist()) == [1, 2, 4]
