@@ -176,6 +176,16 @@ def small_models(spark, sf_small):
     return registry
 
 
+def test_models_share_one_cleaned_table(spark, sf_small, scratch, monkeypatch):
+    trips = spark.read.parquet(f"{sf_small}/trip_records.parquet").limit(150)
+    cleaned, fit = [], modeling.fit_cleaned_train
+    monkeypatch.setattr(modeling, "fit_cleaned_train", lambda *args: cleaned.append(fit(*args)) or cleaned[-1])
+    first, second, other = (modeling.prepared_train(spark, scratch, True, trips, f"{scratch} {content}") for content in ("a", "a", "b"))
+    assert len(cleaned) == 2 and other.run_dir != first.run_dir == second.run_dir
+    assert second.cleaning.medians == first.cleaning.medians
+    assert sorted(second.cleaned.collect(), key=str) == sorted(first.cleaned.collect(), key=str)
+
+
 def test_saved_model_scores_identically(spark, sf_small, small_models, scratch):
     for name in ("linear_regression", "gradient_boosting"):
         before = load_model(spark, small_models, name)
