@@ -2,15 +2,18 @@ import os
 import shutil
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tripspark.models import boosting, linear
 from tripspark.models import preprocess as prep
-from tripspark.models.boosting import BoostingParams, fit_boosting
+from tripspark.models.boosting import BoostedTrees, BoostingParams, fit_boosting
 from tripspark.models.linear import PREDICTION, LinearModel, feature_vectors, fit_linear
 from tripspark.models.registry import load_model, save_model
 from tripspark.operators.monitoring import batch_summary, drift_check
+from tripspark.operators.storage import materialize
 from tripspark.plans import modeling
 from tripspark.streaming import monitoring as smon
 from tripspark.streaming import scoring as sscore
@@ -310,3 +313,19 @@ def test_late_and_repeated_requests_are_logged_once(spark, sf_small, scratch, mo
         sscore.start_score_and_log(stream, {}, f"{scratch}/log", f"{scratch}/quarantine", f"{scratch}/ck").awaitTermination()
     written = [r[0] for folder in ("log", "quarantine") for r in spark.read.parquet(f"{scratch}/{folder}").select("request_id").collect()]
     assert sorted(written) == sorted(r[0] for r in requests.select("request_id").distinct().collect())
+
+
+def test_wide_tables_are_written_in_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    key, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before, written = spark.conf.get(key), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(int(spark.conf.get(key))), written(self, path)))
+    assert materialize(spark.range(3), str(tmp_path / "rows")).count() == 3
+    assert seen == [8000] and spark.conf.get(key) == before
+
+
+def test_a_row_ends_in_the_node_that_its_splits_lead_to():
+    tree = {0: {"kind": "num", "feature": "a", "threshold": 1.0}, 1: {"value": 5.0}, 2: {"kind": "cat", "feature": "b", "category": "x"},
+            5: {"value": -2.0}, 6: {"value": 0.5}}
+    model = BoostedTrees(1.0, 0.5, ["a"], ["b"], [tree, {0: {"value": 4.0}}])
+    rows = pd.DataFrame({"a": [0.0, 1.0, 2.0, 2.0, None], "b": ["x", "y", "x", None, "x"]})
+    assert model.predict(rows).tolist() == [5.5, 5.5, 2.0, 3.25, 2.0]
